@@ -56,3 +56,21 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def warehouse_root(spark: SparkSession) -> str:
+    """Where published and staged warehouse tables live.
+
+    ``starmart.warehouse.dir`` when set, else a ``starmart`` folder in the
+    catalog's warehouse (``spark.sql.warehouse.dir``), which a cluster points
+    at shared storage.
+    """
+    own = spark.conf.get("starmart.warehouse.dir", None)
+    if own:
+        return own.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/starmart"
+
+
+def new_run_id() -> str:
+    """A unique name for one run's output folders."""
+    return uuid.uuid4().hex[:16]
