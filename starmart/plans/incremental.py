@@ -14,6 +14,7 @@ commits once.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,13 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+class _LogRow:
+    __slots__ = ("seq", "kind", "path")
+
+    def __init__(self, seq: int, kind: str, path: str):
+        self.seq, self.kind, self.path = seq, kind, path
+
+
 class _CommitLog:
     """An append-only log of (seq, kind, path) rows naming committed folders."""
 
@@ -36,15 +44,20 @@ class _CommitLog:
         self.spark = spark
         self.location = location.rstrip("/")
         self.log_path = f"{self.location}/_commits"
+        self._rows: list | None = None
 
     def rows(self) -> list:
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-            return log.orderBy("seq").collect()
-        except Exception as err:  # no log yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
+        """Committed rows in order; read once, then kept current by ``commit``
+        (one writer owns a store at a time)."""
+        if self._rows is None:
+            try:
+                log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+                self._rows = [tuple(r) for r in log.orderBy("seq").collect()]
+            except Exception as err:  # no log yet
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                self._rows = []
+        return [_LogRow(*r) for r in self._rows]
 
     def next_seq(self) -> int:
         rows = self.rows()
@@ -56,6 +69,8 @@ class _CommitLog:
     def commit(self, seq: int, entries: dict[str, str]) -> None:
         rows = [(seq, kind, path) for kind, path in entries.items()]
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self.rows()
+        self._rows.extend(rows)
 
     def paths(self, kind: str) -> list[str]:
         return [r.path for r in self.rows() if r.kind == kind]
@@ -131,21 +146,19 @@ class MeasurementTotals:
         return self.totals()
 
 
-def publication_batches(air_quality: DataFrame, unit: str = "year") -> list[tuple]:
+def publication_batches(air_quality: DataFrame, years_per_batch: int = 1) -> list[tuple]:
     """Half-open [start, end) publication intervals covering every published_at,
-    one per calendar ``unit`` ('year' or 'month'), in time order.
+    each ``years_per_batch`` calendar years long, in time order.
 
-    Only the distinct interval starts reach the driver (a few dozen rows).
+    Only the distinct publication years reach the driver (a few dozen rows).
     """
-    starts = air_quality.select(F.date_trunc(unit, "published_at").alias("s")).distinct().orderBy("s")
-    bounds = [r.s for r in starts.collect() if r.s is not None]
-
-    def step(t):
-        if unit == "year":
-            return t.replace(year=t.year + 1)
-        return t.replace(year=t.year + t.month // 12, month=t.month % 12 + 1)
-
-    return [(b, step(b)) for b in bounds]
+    years = [r.y for r in air_quality.select(F.year("published_at").alias("y")).distinct().collect()
+             if r.y is not None]
+    if not years:
+        return []
+    first, last = min(years), max(years)
+    starts = range(first, last + 1, years_per_batch)
+    return [(dt.datetime(y, 1, 1), dt.datetime(y + years_per_batch, 1, 1)) for y in starts]
 
 
 def merge_in_batches(spark: SparkSession, air_quality: DataFrame, location: str,

@@ -239,10 +239,10 @@ def upsert_station_geocodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_measurement_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the measurement export into the staged totals one publication
-    year at a time (a fresh store in the shared checkpoint folder)."""
+    """Replay the measurement export into the staged totals three publication
+    years at a time (a fresh store in the shared checkpoint folder)."""
     air_quality = _wh(spark, root).raw.air_quality
-    batches = incremental.publication_batches(air_quality, "year")
+    batches = incremental.publication_batches(air_quality, years_per_batch=3)
     return incremental.merge_in_batches(spark, air_quality, scratch_path(spark, "measurement-totals"), batches)
 
 

@@ -96,6 +96,7 @@ def publish_star(wh: Warehouse, root: str, run: Run | None = None) -> DataFrame:
     write_csv(stored, run.path("exports", "air_quality_fact_csv"))
     for name, path in paths.items():
         run.register(name, path)
+    FactByYear(spark, run.root).write(spark.read.parquet(paths["air_quality_fact"]).select(*FACT_COLUMNS), full=True)
     log = _CommitLog(spark, f"{run.root}/_published")
     log.commit(log.next_seq(), {**paths, "air_quality_fact_csv": run.path("exports", "air_quality_fact_csv")})
     return load_audit(spark, list(STAR_TABLES))
@@ -137,3 +138,78 @@ def rebuild_warehouse(wh: Warehouse, root: str) -> DataFrame:
 def published_fact(spark: SparkSession) -> DataFrame:
     return spark.table("air_quality_fact").select(*PUBLISHED_FACT_COLUMNS).withColumn(
         "year", F.col("year").cast("int"))
+
+
+def _same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """True when two small frames hold the same rows (both directions of EXCEPT ALL)."""
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+class FactByYear:
+    """The fact (without ids) stored as one folder per year.
+
+    A commit log maps each year to its current folder: a full write replaces
+    the whole mapping, a partial write replaces only the years it holds.
+    Nothing is overwritten or deleted; superseded folders stay until an
+    operator expires them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.log = _CommitLog(spark, f"{root.rstrip('/')}/star/air_quality_fact_by_year")
+
+    def current(self) -> dict[int, str]:
+        paths: dict[int, str] = {}
+        for row in self.log.rows():
+            if row.kind == "full":
+                paths = {}
+            elif row.kind.startswith("year:"):
+                paths[int(row.kind[5:])] = row.path
+        return paths
+
+    def write(self, fact: DataFrame, full: bool) -> None:
+        seq = self.log.next_seq()
+        folder = self.log.fresh_path("years", seq)
+        fact.withColumn("part_year", F.col("year")).write.partitionBy("part_year").parquet(folder)
+        years = [r.part_year for r in self.spark.read.parquet(folder).select("part_year").distinct().collect()]
+        entries = {"full": folder} if full else {}
+        entries.update({f"year:{y}": f"{folder}/part_year={y}" for y in years})
+        self.log.commit(seq, entries)
+
+    def read(self) -> DataFrame:
+        paths = list(self.current().values())
+        if not paths:
+            raise RuntimeError("no fact has been stored yet")
+        return self.spark.read.parquet(*paths).select(*FACT_COLUMNS)
+
+
+def refresh_fact_years(wh: Warehouse, root: str, new_rows: DataFrame) -> DataFrame:
+    """Bring the published fact up to date after ``new_rows`` were merged into
+    the staged totals that ``wh`` reads.
+
+    The touched years are those of the new rows' parseable start dates.  When
+    the dimensions are unchanged, only those years of the stored fact are
+    replaced (``FactByYear``: new folders for the touched years, committed in
+    one log row, so rerunning after a stop commits the same content once);
+    the published, id-numbered fact is then produced from the stored one.  When a dimension changed (a new
+    indicator or zip, or keys that moved), all four tables are republished.
+    Returns the published fact.
+    """
+    spark = wh.spark
+    published_dims = {"location_dim": spark.table("location_dim"), "air_quality_dim": spark.table("air_quality_dim")}
+    if not (_same_rows(published_dims["location_dim"], wh.location_dim)
+            and _same_rows(published_dims["air_quality_dim"], wh.indicator_dim)):
+        publish_star(wh, root)
+        return published_fact(spark)
+    touched = (staging.distinct_measurements(new_rows, ["start_date"])
+               .filter(F.col("year").isNotNull()).select(F.col("year").cast("int").alias("year")).distinct())
+    rows = wh.fact.join(touched, "year", "left_semi")
+    check_fact(wh, wh.fact)
+    store = FactByYear(spark, root)
+    store.write(rows, full=False)
+    base = store.read()
+    run = Run(spark, root)
+    path = run.write(numbered_fact(base), "star", "air_quality_fact", partition_by=("year",))
+    write_csv(spark.read.parquet(path).select(*PUBLISHED_FACT_COLUMNS), run.path("exports", "air_quality_fact_csv"))
+    run.register("air_quality_fact", path)
+    return published_fact(spark)

@@ -455,6 +455,7 @@ BY_QUERY: dict[str, str] = {
     "ingest_tree_census_old": INGEST_TREE_CENSUS_OLD,
     "publish_star": PUBLISH_STAR,
     "rebuild_warehouse": REBUILD_WAREHOUSE,
+    "refresh_fact_years": REBUILD_WAREHOUSE,
     "stream_measurement_totals": STAGE_AIR_QUALITY,
     "stream_publication_windows": STREAM_PUBLICATION_WINDOWS,
     "stream_geocode_latest": STREAM_GEOCODE_LATEST,
