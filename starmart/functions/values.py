@@ -27,3 +27,18 @@ def case_by_year(year: Column | str, columns: Mapping[int, Column | str]) -> Col
     if expr is None:
         raise ValueError("case_by_year needs at least one year")
     return expr
+
+
+# Fixed-point type for exact sums: 29 integer and 9 fractional digits.
+EXACT_SUM_TYPE = "decimal(38,9)"
+
+
+def exact_sum(value: Column | str) -> Column:
+    """Sum as fixed-point decimals, returned as a double.
+
+    A floating-point sum depends on the order rows are added, which changes
+    with partitioning; near-equal totals can then swap places in a ranking
+    from one run to the next.  Summing decimals is exact, so the result is
+    the same under any partitioning.  Inputs are rounded to 9 decimals.
+    """
+    return F.sum(_col(value).cast(EXACT_SUM_TYPE)).cast("double")

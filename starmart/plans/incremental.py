@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.values import exact_sum
 from starmart.plans import geocoding, staging
 
 _LOG_SCHEMA = T.StructType([
@@ -132,7 +133,7 @@ class MeasurementTotals:
             merged = (
                 self.totals().unionByName(delta)
                 .groupBy("year", "name", "geo_place_name")
-                .agg(F.sum("data_value").alias("data_value"))
+                .agg(exact_sum("data_value").alias("data_value"))
             )
             seq = self.log.next_seq()
             batch_tag = f"{seq}-{uuid.uuid4().hex[:12]}"

@@ -22,7 +22,7 @@ m AS (
 _STAGED = _MEASUREMENTS + """,
 staged AS (
   SELECT CAST(year(d) AS INTEGER) AS year, name, geo_place_name,
-         CAST(COALESCE(SUM(v), 0.0) AS DOUBLE) AS data_value
+         CAST(COALESCE(SUM(CAST(v AS DECIMAL(38, 9))), 0) AS DOUBLE) AS data_value
   FROM m WHERE d IS NOT NULL AND geo_type_name IS DISTINCT FROM 'Borough'
   GROUP BY ALL)"""
 
@@ -392,7 +392,7 @@ FROM fact"""
 
 STREAM_PUBLICATION_WINDOWS = _with(_MEASUREMENTS) + """
 SELECT date_trunc('month', published_at) AS window_start, name, CAST(count(*) AS BIGINT) AS rows,
-       sum(v) AS value_sum
+       CAST(sum(CAST(v AS DECIMAL(38, 9))) AS DOUBLE) AS value_sum
 FROM m GROUP BY ALL"""
 
 STREAM_GEOCODE_LATEST = _with(_STATIONS) + "SELECT station_id, request_id, requested_at, postcode FROM rep"

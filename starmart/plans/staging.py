@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_mdy, parse_padded_mdy
 from starmart.functions.postcodes import valid_zip
-from starmart.functions.values import nan_to_null
+from starmart.functions.values import exact_sum, nan_to_null
 from starmart.operators.dedupe import distinct_by_copy_key, first_per_key
 from starmart.operators.filters import filter_not_equal, filter_sentinels
 from starmart.operators.reshape import carry_forward, unpivot_years
@@ -69,12 +69,12 @@ def yearly_totals(measurements: DataFrame) -> DataFrame:
     """Yearly total per (year, name, place) without borough-level rows.
 
     Rows with an unparseable date drop out; rows with no geography type are
-    kept.  The sum skips NULL (and NaN, already NULL); a group with no
-    usable value totals 0.0.
+    kept.  The sum skips NULL (and NaN, already NULL) and is exact (see
+    ``exact_sum``); a group with no usable value totals 0.0.
     """
     usable = filter_not_equal(measurements.filter(F.col("year").isNotNull()), "geo_type_name", "Borough")
     return usable.groupBy(F.col("year").cast("int").alias("year"), "name", "geo_place_name").agg(
-        F.coalesce(F.sum("data_value"), F.lit(0.0)).alias("data_value")
+        F.coalesce(exact_sum("data_value"), F.lit(0.0)).alias("data_value")
     )
 
 

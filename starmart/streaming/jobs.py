@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_mdy, parse_padded_mdy, utc_month_start
-from starmart.functions.values import nan_to_null
+from starmart.functions.values import exact_sum, nan_to_null
 from starmart.operators.filters import filter_not_equal
 from starmart.sources.schemas import AIR_QUALITY, GEOCODE_RESPONSES, TREE_CENSUS
 from starmart.streaming.sink import UpsertSink
@@ -72,7 +72,7 @@ def measurement_totals(spark: SparkSession, paths: StreamPaths, dedupe_delay: st
                        "geo_place_name", nan_to_null("data_value").alias("data_value"))
     usable = filter_not_equal(rows.filter(F.col("year").isNotNull()), "geo_type_name", "Borough")
     totals = usable.groupBy("year", "name", "geo_place_name").agg(
-        F.coalesce(F.sum("data_value"), F.lit(0.0)).alias("data_value"))
+        F.coalesce(exact_sum("data_value"), F.lit(0.0)).alias("data_value"))
     return run_stream(totals, paths, ["year", "name", "geo_place_name"])
 
 
@@ -81,7 +81,7 @@ def publication_windows(spark: SparkSession, paths: StreamPaths, dedupe_delay: s
     rows = _distinct_measurements(read_stream(spark, AIR_QUALITY, paths), dedupe_delay)
     monthly = rows.groupBy(utc_month_start("published_at").alias("window_start"), "name").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
-        F.sum(nan_to_null("data_value")).alias("value_sum"))
+        exact_sum(nan_to_null("data_value")).alias("value_sum"))
     return run_stream(monthly, paths, ["window_start", "name"])
 
 
@@ -102,7 +102,7 @@ def late_dropping_totals(spark: SparkSession, paths: StreamPaths, lateness: str
     rows = filter_not_equal(rows, "geo_type_name", "Borough").withWatermark("year_start", lateness)
     rows = rows.dropDuplicates(["unique_id", "year_start"])
     totals = rows.groupBy("year_start", "name", "geo_place_name").agg(
-        F.coalesce(F.sum("data_value"), F.lit(0.0)).alias("data_value"))
+        F.coalesce(exact_sum("data_value"), F.lit(0.0)).alias("data_value"))
     out = run_stream(totals, paths, ["year_start", "name", "geo_place_name"])
     return out.select(F.year("year_start").cast("int").alias("year"), "name", "geo_place_name", "data_value")
 
