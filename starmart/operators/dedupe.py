@@ -39,8 +39,15 @@ def first_per_key(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequ
 def distinct_by_copy_key(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` where rows sharing the key are exact copies.
 
-    When copies are identical any survivor is right, so a plain
-    ``dropDuplicates`` (hash shuffle on the key, uniform even with a hot
-    place or zip elsewhere in the row) is enough.
+    Because copies are identical in every column, a distinct over the
+    selected columns is the same as one row per key.  It runs as a hash
+    aggregate (``dropDuplicates([key])`` would keep ``first()`` of string
+    columns, which needs a sort-based aggregate), it is hashed on all
+    columns including the key (uniform even when one place or zip holds a
+    large share of rows), and since a distinct cannot be column-pruned,
+    every consumer of the same selection gets the same plan, so the shuffle
+    is computed once and reused.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"copy key {key!r} is not among the selected columns {df.columns}")
+    return df.distinct()
