@@ -192,3 +192,11 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):
     assert back.columns == df.columns
     got = sorted(tuple(r) for r in back.collect())
     assert got == [(1, "comma, inside", 'say "hi"', "two\nlines"), (2, None, None, "plain")]
+
+
+def test_apply_rows_runs_a_python_rule_with_a_default(spark):
+    from starmart.functions import apply_rows
+
+    df = spark.createDataFrame([(1, "20001"), (2, None), (3, "x")], "k int, p string")
+    col = apply_rows(lambda r: int(r["p"]) + r["k"], "long", "k", "p", default=0, catch=True)
+    assert [r.v for r in df.select(col.alias("v")).orderBy("k").collect()] == [20002, 0, 0]
