@@ -31,14 +31,22 @@ def late_measurements(wh: Warehouse, threshold_days: int = 730) -> DataFrame:
 
 
 def measurement_coverage(wh: Warehouse) -> DataFrame:
-    """Per indicator: distinct measurements, places, year span and missing values."""
-    m = wh.measurements
-    return m.groupBy("name").agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        F.count_distinct("geo_place_name").cast("long").alias("places"),
-        F.min("year").cast("int").alias("first_year"),
-        F.max("year").cast("int").alias("last_year"),
-        F.count_if(F.col("data_value").isNull()).cast("long").alias("missing_values"),
+    """Per indicator: distinct measurements, places, year span and missing values.
+
+    Two aggregation levels, per (indicator, place) and then per indicator,
+    instead of a distinct count beside other aggregates (which Spark runs by
+    expanding every row once per distinct group).  Both levels aggregate
+    partially before their shuffle.
+    """
+    per_place = wh.measurements.groupBy("name", "geo_place_name").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("year").alias("_first"), F.max("year").alias("_last"),
+        F.count_if(F.col("data_value").isNull()).alias("_missing"))
+    return per_place.groupBy("name").agg(
+        F.sum("_rows").cast("long").alias("rows"),
+        F.count("geo_place_name").cast("long").alias("places"),
+        F.min("_first").cast("int").alias("first_year"),
+        F.max("_last").cast("int").alias("last_year"),
+        F.sum("_missing").cast("long").alias("missing_values"),
     )
 
 
