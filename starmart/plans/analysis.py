@@ -14,7 +14,9 @@ from starmart.operators.stats import least_squares, linear_trend
 from starmart.plans import fact as fact_plan
 from starmart.plans.dimensions import WAREHOUSE_YEARS
 from starmart.plans.kpis import neighborhood_year_profile, population_by_borough, stations_by_borough
+from starmart.plans import staging
 from starmart.plans.staging import census_counts, first_population_lines
+from starmart.functions.values import exact_sum
 from starmart.plans.warehouse import Warehouse
 
 
@@ -199,3 +201,26 @@ def neighborhood_clusters(wh: Warehouse, k: int = 4, seed: int = 7, max_iter: in
         Window.orderBy(F.col("cluster_score").desc())).cast("int"))
     return out.join(ranked, "cluster").select("neighborhood", "cluster", "indicators", "score",
                                               "cluster_score", "cluster_rank")
+
+
+def seasonal_levels(wh: Warehouse) -> DataFrame:
+    """Neighborhood levels per season instead of per calendar year.
+
+    The season is the text of time_period before its year ('Annual
+    Average', 'Summer', 'Winter').  Same rules as the yearly totals
+    (distinct measurements, parseable dates, no borough rows, exact sums),
+    restricted to places that equal a location neighborhood exactly.  One
+    row per (neighborhood, name, season, year) with the level and the
+    number of measurements behind it.
+    """
+    m = staging.distinct_measurements(
+        wh.raw.air_quality, ["name", "geo_type_name", "geo_place_name", "time_period", "start_date", "data_value"])
+    m = m.filter(F.col("year").isNotNull() & ~F.col("geo_type_name").eqNullSafe("Borough"))
+    hoods = wh.location_dim.select(F.col("neighborhood").alias("geo_place_name")).filter(
+        F.col("geo_place_name").isNotNull()).distinct()
+    m = m.join(hoods, "geo_place_name", "left_semi")
+    season = F.regexp_extract("time_period", r"^(.*?)\s*[0-9]{4}", 1)
+    return m.groupBy(F.col("geo_place_name").alias("neighborhood"), "name", season.alias("season"),
+                     F.col("year").cast("int").alias("year")).agg(
+        F.coalesce(exact_sum("data_value"), F.lit(0.0)).alias("level"),
+        F.count(F.lit(1)).cast("long").alias("measurements"))

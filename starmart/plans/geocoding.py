@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.postcodes import VALID, classify_postcode, is_valid_zip, leading_zip, valid_zip
+from starmart.operators.dedupe import distinct_by_copy_key
 from starmart.operators.spatial import nearest_within
 from starmart.plans import staging
 from starmart.plans.warehouse import Warehouse
@@ -30,9 +31,10 @@ def extract_stations(spark: SparkSession, table: str = "stations") -> DataFrame:
 
 def geocoder_postcode(wh: Warehouse) -> DataFrame:
     """Postcode of every stored reply ('0' when reply, address or postcode is missing)."""
-    replies = wh.raw.geocode_responses.dropDuplicates(["request_id"])
-    return replies.select("request_id", "station_id", "http_status",
-                          F.coalesce(F.col("response.address.postcode"), F.lit("0")).alias("postcode"))
+    replies = wh.raw.geocode_responses.select(
+        "request_id", "station_id", "http_status",
+        F.coalesce(F.col("response.address.postcode"), F.lit("0")).alias("postcode"))
+    return distinct_by_copy_key(replies, "request_id")
 
 
 def reverse_geocode_stations(wh: Warehouse, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
@@ -87,3 +89,20 @@ def station_geocode_disagreement(wh: Warehouse) -> DataFrame:
     both = reply.join(near, "station_id")
     return both.filter(is_valid_zip("reply_postcode") & is_valid_zip("nearest_postcode")
                        & (F.col("reply_postcode") != F.col("nearest_postcode")))
+
+
+def station_lines_by_borough(wh: Warehouse) -> DataFrame:
+    """Transit lines serving each borough.
+
+    Stations are placed in zips by their latest successful reply (as for the
+    station counts) and the zips in boroughs by the location dimension; the
+    '-' separated line list of each station is split into lines.  One row per
+    (borough, line): the number of distinct stations of that line there.
+    """
+    placed = wh.station_replies.select("station_id", valid_zip("postcode").alias("zip")).filter(
+        F.col("zip").isNotNull())
+    placed = placed.join(wh.location_dim.select("zip", "borough"), "zip")
+    lines = wh.raw.stations.select("station_id", F.explode(F.split("line", "-")).alias("line")).filter(
+        F.col("line") != "")
+    return placed.join(lines, "station_id").groupBy("borough", "line").agg(
+        F.count_distinct("station_id").cast("long").alias("stations"))

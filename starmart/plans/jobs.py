@@ -248,3 +248,15 @@ def merge_measurement_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def neighborhood_clusters(spark: SparkSession, root: str) -> DataFrame:
     return analysis.neighborhood_clusters(_wh(spark, root))
+
+
+def indicator_units(spark: SparkSession, root: str) -> DataFrame:
+    return quality.indicator_units(_wh(spark, root))
+
+
+def seasonal_levels(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.seasonal_levels(_wh(spark, root))
+
+
+def station_lines_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    return geocoding.station_lines_by_borough(_wh(spark, root))

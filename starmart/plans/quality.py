@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import utc_date
+from starmart.plans import staging
 from starmart.plans.dimensions import WAREHOUSE_YEARS
 from starmart.plans.warehouse import Warehouse
 
@@ -100,3 +101,23 @@ def indicators_without_locations(wh: Warehouse) -> DataFrame:
     matched = wh.neighborhood_levels.select(F.col("name").alias("air_quality_name")).distinct()
     return wh.indicator_dim.join(matched, "air_quality_name", "left_anti").select(
         "air_quality_id", "air_quality_name")
+
+
+def indicator_units(wh: Warehouse) -> DataFrame:
+    """Units each indicator is reported in, and whether they are mixed.
+
+    The yearly totals add every value of an indicator at a place, so an
+    indicator reported in more than one (measure, measure_info) pair adds
+    values of different units together.  One row per (name, measure,
+    measure_info): distinct measurements, first and last parseable year,
+    and ``mixed`` when the indicator has more than one unit pair.
+    """
+    m = staging.distinct_measurements(wh.raw.air_quality, ["name", "measure", "measure_info", "start_date"])
+    per_unit = m.groupBy("name", "measure", "measure_info").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.min("year").cast("int").alias("first_year"),
+        F.max("year").cast("int").alias("last_year"))
+    units = per_unit.groupBy("name").agg(F.count(F.lit(1)).alias("_units"))
+    return per_unit.join(units, "name").select(
+        "name", "measure", "measure_info", "rows", "first_year", "last_year",
+        (F.col("_units") > 1).alias("mixed"))

@@ -461,3 +461,40 @@ BY_QUERY: dict[str, str] = {
     "stream_geocode_latest": STREAM_GEOCODE_LATEST,
     "stream_tree_counts": STREAM_TREE_COUNTS,
 }
+
+INDICATOR_UNITS = """
+WITH m AS (
+  SELECT DISTINCT ON (unique_id) name, measure, measure_info,
+         CASE WHEN regexp_matches(start_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+              THEN CAST(try_strptime(start_date, '%m/%d/%Y') AS DATE) END AS d
+  FROM air_quality),
+u AS (
+  SELECT name, measure, measure_info, CAST(count(*) AS BIGINT) AS rows,
+         CAST(min(year(d)) AS INTEGER) AS first_year, CAST(max(year(d)) AS INTEGER) AS last_year
+  FROM m GROUP BY ALL)
+SELECT u.*, count(*) OVER (PARTITION BY name) > 1 AS mixed FROM u"""
+
+SEASONAL_LEVELS = _with(_MEASUREMENTS, _LOCATION) + """,
+s AS (
+  SELECT m.*, r.time_period FROM m JOIN (SELECT DISTINCT ON (unique_id) unique_id, time_period FROM air_quality) r
+  USING (unique_id))
+SELECT geo_place_name AS neighborhood, name, regexp_extract(time_period, '^(.*?)\\s*[0-9]{4}', 1) AS season,
+       CAST(year(d) AS INTEGER) AS year, CAST(COALESCE(SUM(CAST(v AS DECIMAL(38, 9))), 0) AS DOUBLE) AS level,
+       CAST(count(*) AS BIGINT) AS measurements
+FROM s
+WHERE d IS NOT NULL AND geo_type_name IS DISTINCT FROM 'Borough'
+  AND geo_place_name IN (SELECT neighborhood FROM loc WHERE neighborhood IS NOT NULL)
+GROUP BY ALL"""
+
+BY_QUERY["indicator_units"] = INDICATOR_UNITS
+BY_QUERY["seasonal_levels"] = SEASONAL_LEVELS
+
+STATION_LINES_BY_BOROUGH = _with(_LOCATION, _STATIONS) + """
+SELECT l.borough, t.line, CAST(count(DISTINCT r.station_id) AS BIGINT) AS stations
+FROM rep r
+JOIN loc l ON l.zip = CAST(r.postcode AS BIGINT)
+JOIN (SELECT station_id, unnest(string_split(line, '-')) AS line FROM stations) t USING (station_id)
+WHERE regexp_matches(r.postcode, '^[0-9]{5}$') AND t.line <> ''
+GROUP BY ALL"""
+
+BY_QUERY["station_lines_by_borough"] = STATION_LINES_BY_BOROUGH
