@@ -78,6 +78,27 @@ def yearly_totals(measurements: DataFrame) -> DataFrame:
     )
 
 
+def staged_totals(air_quality: DataFrame) -> DataFrame:
+    """Yearly totals straight from the raw export, with the same rules as
+    ``yearly_totals`` over ``distinct_measurements``.
+
+    Copies are exact, so the borough filter, the date parsing and NaN
+    handling can run before the copy-removing distinct.  The shuffle behind
+    the distinct then carries (unique_id, year, name, place, value): an
+    integer year instead of the date text, and no geography type.
+    """
+    rows = filter_not_equal(
+        air_quality.select("unique_id", "name", "geo_type_name", "geo_place_name", "start_date", "data_value"),
+        "geo_type_name", "Borough")
+    typed = rows.select(
+        "unique_id", F.year(parse_mdy("start_date")).cast("int").alias("year"), "name", "geo_place_name",
+        nan_to_null("data_value").alias("data_value"),
+    ).filter(F.col("year").isNotNull())
+    distinct = distinct_by_copy_key(typed, "unique_id")
+    return distinct.groupBy("year", "name", "geo_place_name").agg(
+        F.coalesce(exact_sum("data_value"), F.lit(0.0)).alias("data_value"))
+
+
 def recent_trees(tree_census: DataFrame) -> DataFrame:
     """Recent census: one row per tree_id with its parsed survey date."""
     trees = distinct_by_copy_key(
@@ -89,6 +110,17 @@ def recent_trees(tree_census: DataFrame) -> DataFrame:
     )
 
 
+def recent_tree_years(tree_census: DataFrame) -> DataFrame:
+    """Recent census narrowed to (tree_id, zipcode, year) for counting.
+
+    The survey year is parsed before the copy-removing distinct, so its
+    shuffle carries three numbers per tree instead of the text columns.
+    """
+    rows = tree_census.select(
+        "tree_id", "zipcode", F.year(parse_padded_mdy("created_at")).cast("int").alias("year"))
+    return distinct_by_copy_key(rows, "tree_id")
+
+
 def old_trees(tree_census_old: DataFrame) -> DataFrame:
     """Earlier census without rows whose year or zip is the placeholder 0."""
     rows = tree_census_old.select("objectid", "cen_year", "zipcode", "status")

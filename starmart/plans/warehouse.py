@@ -42,9 +42,7 @@ class Warehouse:
     @cached_property
     def staged_air_quality(self) -> DataFrame:
         """Yearly totals per (year, name, place), borough rows excluded."""
-        rows = staging.distinct_measurements(
-            self.raw.air_quality, ["name", "geo_type_name", "geo_place_name", "start_date", "data_value"])
-        return staging.yearly_totals(rows)
+        return staging.staged_totals(self.raw.air_quality)
 
     # -- trees, population, stations -------------------------------------
     @cached_property
@@ -57,7 +55,7 @@ class Warehouse:
 
     @cached_property
     def tree_counts(self) -> DataFrame:
-        return staging.tree_counts(self.recent_trees, self.old_trees)
+        return staging.tree_counts(staging.recent_tree_years(self.raw.tree_census), self.old_trees)
 
     @cached_property
     def population(self) -> DataFrame:
