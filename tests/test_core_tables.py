@@ -21,7 +21,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("attr,query", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, raw_root, attr, query):
+def test_matches_reference_sql(spark, raw_root, attr, query):
     wh = Warehouse(spark, raw_root)
     assert_same_rows(getattr(wh, attr), duck(raw_root), query)
 
