@@ -124,7 +124,11 @@ class MeasurementTotals:
             "unique_id", "year", "name", "geo_type_name", "geo_place_name", "data_value")
         seen = self.merged_ids()
         if seen is not None:
-            rows = rows.join(seen.select("unique_id", "year"), ["unique_id", "year"], "left_anti")
+            # Copies share their year, so only the batch's years can hold them:
+            # partition pruning reads just those years of the recorded ids.
+            years = [r.year for r in rows.select("year").distinct().collect()]
+            seen = seen.filter(F.col("year").isin(years)).select("unique_id", "year")
+            rows = rows.join(seen, ["unique_id", "year"], "left_anti")
         new_rows = rows.persist()
         try:
             if new_rows.isEmpty():
