@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -200,3 +201,36 @@ def test_clusters_cover_every_known_neighborhood(spark):
     hoods = {r.neighborhood for r in Warehouse(spark, root).neighborhood_levels.select("neighborhood").collect()}
     assert {r.neighborhood for r in out} == hoods and len(out) == len(hoods)
     assert {r.cluster_rank for r in out} == set(range(1, len({r.cluster for r in out}) + 1))
+
+
+def test_late_rows_beyond_the_watermark_are_dropped(spark):
+    base = fresh("stream")
+    paths = stream_jobs.StreamPaths(source=f"{base}/source", checkpoint=f"{base}/cp", table=f"{base}/table")
+    schema = read_raw(spark, data_dir(SMALL), "air_quality").schema
+    made_up = [  # made-up measurements: two recent years, then one for a year long closed
+        (1, "NO2", "Neighborhood", "Elm", "06/01/2017", 2.0), (2, "NO2", "Neighborhood", "Elm", "06/01/2018", 3.0),
+        (3, "NO2", "Neighborhood", "Elm", "06/01/2012", 5.0), (4, "NO2", "Neighborhood", "Elm", "06/01/2017", 1.0),
+    ]
+
+    def rows(batch):
+        return spark.createDataFrame(
+            [(i, None, n, None, None, t, None, p, None, d, v, None, dt.datetime(2019, 1, 1)) for i, n, t, p, d, v in batch],
+            schema)
+
+    rows(made_up[:2]).coalesce(1).write.parquet(paths.source)
+    stream_jobs.late_dropping_totals(spark, paths, lateness="730 days")
+    rows(made_up[2:]).coalesce(1).write.mode("append").parquet(paths.source)
+    out = {r.year: r.data_value for r in stream_jobs.late_dropping_totals(spark, paths, lateness="730 days").collect()}
+    assert out == {2017: 3.0, 2018: 3.0}  # 2012 arrived after the stream had passed 2016: dropped
+
+
+def test_empty_station_extract_fails(spark):
+    from starmart.plans.geocoding import extract_stations
+    from starmart.sources.catalog import EmptyExtractError
+
+    read_raw(spark, data_dir(SMALL), "stations").limit(0).createOrReplaceTempView("no_stations")
+    try:
+        extract_stations(spark, "no_stations")
+    except EmptyExtractError:
+        return
+    raise AssertionError("an empty extract was accepted")
