@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.operators.keys import dense_row_ids
 from starmart.plans import staging
 from starmart.plans.fact import FACT_COLUMNS, FACT_KEY, validate_fact
 from starmart.plans.incremental import _CommitLog
 from starmart.plans.warehouse import Warehouse
-from starmart.sources.catalog import load_audit, require_rows
+from starmart.sources.catalog import require_rows
 from starmart.sources.csv import write_csv
 from starmart.session import new_run_id
 
@@ -29,6 +30,29 @@ class FactCheckError(RuntimeError):
     """The fact broke a warehouse rule; nothing was published."""
 
 
+class EmptyTableError(RuntimeError):
+    """A written table came back empty; nothing was published."""
+
+
+AUDIT_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType(), False),
+    T.StructField("row_count", T.LongType(), False),
+    T.StructField("column_count", T.IntegerType(), False),
+])
+
+
+def audit_written(spark: SparkSession, paths: dict[str, str]) -> list:
+    """Row and column counts of written tables, read back from storage in one job."""
+    counts = None
+    columns = {}
+    for name, path in paths.items():
+        table = spark.read.parquet(path)
+        columns[name] = len(table.columns)
+        part = table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        counts = part if counts is None else counts.unionByName(part)
+    return [(r.table_name, int(r.row_count), columns[r.table_name]) for r in counts.collect()]
+
+
 class Run:
     """Output folders of one run below the warehouse root."""
 
@@ -90,8 +114,10 @@ def publish_star(wh: Warehouse, root: str, run: Run | None = None) -> DataFrame:
         "date_dim": run.write(wh.date_dim, "star", "date_dim"),
         "air_quality_fact": run.write(fact, "star", "air_quality_fact", partition_by=("year",)),
     }
-    for name, path in paths.items():
-        require_rows(spark.read.parquet(path), f"written table {name}")
+    audit = audit_written(spark, paths)
+    empty = [name for name, rows, _ in audit if rows == 0]
+    if empty:
+        raise EmptyTableError(f"written tables are empty, nothing was published: {empty}")
     stored = spark.read.parquet(paths["air_quality_fact"]).select(*PUBLISHED_FACT_COLUMNS)
     write_csv(stored, run.path("exports", "air_quality_fact_csv"))
     for name, path in paths.items():
@@ -99,7 +125,7 @@ def publish_star(wh: Warehouse, root: str, run: Run | None = None) -> DataFrame:
     FactByYear(spark, run.root).write(spark.read.parquet(paths["air_quality_fact"]).select(*FACT_COLUMNS), full=True)
     log = _CommitLog(spark, f"{run.root}/_published")
     log.commit(log.next_seq(), {**paths, "air_quality_fact_csv": run.path("exports", "air_quality_fact_csv")})
-    return load_audit(spark, list(STAR_TABLES))
+    return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
 
 def stage_to_run(wh: Warehouse, run: Run) -> Warehouse:
