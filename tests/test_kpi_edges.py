@@ -75,7 +75,7 @@ def test_load_audit_counts_catalog_tables(spark):
     from starmart.sources.catalog import load_audit
 
     run = Run(spark, tempfile.mkdtemp(prefix="warehouse-", dir="/tmp"))
-    run.register("audit_a", run.write(spark.range(4).withColumn("x", spark.range(4).id * 2), "star", "audit_a"))
+    run.register("audit_a", run.write(spark.range(4).selectExpr("id", "id * 2 AS x"), "star", "audit_a"))
     run.register("audit_b", run.write(spark.range(2), "star", "audit_b"))
     got = sorted(tuple(r) for r in load_audit(spark, ["audit_a", "audit_b"]).collect())
     assert got == [("audit_a", 4, 2), ("audit_b", 2, 1)]
