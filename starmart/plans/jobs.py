@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import analysis, geocoding, incremental, kpis, quality, reconcile, staging
+from starmart.plans import analysis, fact, geocoding, incremental, kpis, quality, reconcile, staging
 from starmart.plans.warehouse import Warehouse
 from starmart.session import scratch_path
 
@@ -59,10 +59,8 @@ def fact_keep_unmatched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_fact(spark: SparkSession, root: str) -> DataFrame:
-    from starmart.plans.fact import validate_fact as check
-
     wh = _wh(spark, root)
-    return check(wh.fact, wh.location_dim, wh.indicator_dim, wh.date_dim)
+    return fact.validate_fact(wh.fact, wh.location_dim, wh.indicator_dim, wh.date_dim)
 
 
 def neighborhood_year_profile(spark: SparkSession, root: str) -> DataFrame:

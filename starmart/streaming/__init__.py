@@ -1,0 +1 @@
+"""Structured Streaming versions of the staging jobs, with an idempotent upsert sink."""
