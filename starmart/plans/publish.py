@@ -135,7 +135,7 @@ def stage_to_run(wh: Warehouse, run: Run) -> Warehouse:
     spark = wh.spark
     require_rows(wh.raw.stations.select("station_id"), "station extract")
     typed = run.write(wh.typed_measurements, "ingest", "air_quality", partition_by=("year",))
-    run.write(wh.rejected_measurements, "ingest", "air_quality_quarantine")
+    run.write(staging.rejected_measurements(wh.measurements), "ingest", "air_quality_quarantine")
     written = {
         "staged_air_quality": run.write(
             staging.yearly_totals(spark.read.parquet(typed).select(

@@ -25,7 +25,8 @@ def measurement_repeats(wh: Warehouse) -> DataFrame:
 
 def late_measurements(wh: Warehouse, threshold_days: int = 730) -> DataFrame:
     """Measurements published more than ``threshold_days`` after their period began."""
-    m = wh.measurements.filter(F.col("start_date").isNotNull())
+    m = staging.distinct_measurements(wh.raw.air_quality, ["name", "start_date", "published_at"])
+    m = m.filter(F.col("start_date").isNotNull())
     days = F.datediff(utc_date("published_at"), F.col("start_date"))
     return m.select("unique_id", "name", "start_date", "published_at", days.cast("int").alias("days_late")) \
         .filter(F.col("days_late") > threshold_days)
@@ -39,7 +40,8 @@ def measurement_coverage(wh: Warehouse) -> DataFrame:
     expanding every row once per distinct group).  Both levels aggregate
     partially before their shuffle.
     """
-    per_place = wh.measurements.groupBy("name", "geo_place_name").agg(
+    m = staging.distinct_measurements(wh.raw.air_quality, ["name", "geo_place_name", "start_date", "data_value"])
+    per_place = m.groupBy("name", "geo_place_name").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("year").alias("_first"), F.max("year").alias("_last"),
         F.count_if(F.col("data_value").isNull()).alias("_missing"))
     return per_place.groupBy("name").agg(
@@ -52,7 +54,7 @@ def measurement_coverage(wh: Warehouse) -> DataFrame:
 
 
 def _neighborhood_rows(wh: Warehouse) -> DataFrame:
-    m = wh.measurements
+    m = staging.distinct_measurements(wh.raw.air_quality, ["geo_type_name", "geo_place_name"])
     return m.filter(F.col("geo_type_name").isNull() | (F.col("geo_type_name") == "Neighborhood"))
 
 

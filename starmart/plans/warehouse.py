@@ -37,7 +37,10 @@ class Warehouse:
 
     @cached_property
     def rejected_measurements(self) -> DataFrame:
-        return staging.rejected_measurements(self.measurements)
+        """Measurements with a bad date or no value (copies removed over the
+        columns the report needs only)."""
+        return staging.rejected_measurements(
+            staging.distinct_measurements(self.raw.air_quality, ["start_date", "data_value"]))
 
     @cached_property
     def staged_air_quality(self) -> DataFrame:

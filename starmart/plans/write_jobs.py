@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import publish
+from starmart.plans import publish, staging
 from starmart.plans.warehouse import Warehouse
 from starmart.session import warehouse_root
 
@@ -30,7 +30,8 @@ def ingest_air_quality(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     run = _run(spark)
     typed = run.write(wh.typed_measurements, "ingest", "air_quality", partition_by=("year",))
-    rejected = run.write(wh.rejected_measurements, "ingest", "air_quality_quarantine")
+    # Same distinct as the typed rows, so the copy-removing shuffle is shared.
+    rejected = run.write(staging.rejected_measurements(wh.measurements), "ingest", "air_quality_quarantine")
     run.register("air_quality_quarantine", rejected)
     run.register("air_quality_typed", typed)
     out = spark.table("air_quality_typed").select(*INGESTED_MEASUREMENT_COLUMNS)
