@@ -30,7 +30,7 @@ def ingest_air_quality(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     run = _run(spark)
     typed = run.write(wh.typed_measurements, "ingest", "air_quality", partition_by=("year",))
-    # Same distinct as the typed rows, so the copy-removing shuffle is shared.
+    # Quarantine and typed rows come from the same distinct measurements.
     rejected = run.write(staging.rejected_measurements(wh.measurements), "ingest", "air_quality_quarantine")
     run.register("air_quality_quarantine", rejected)
     run.register("air_quality_typed", typed)
