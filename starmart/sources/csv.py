@@ -10,7 +10,10 @@ opt-in).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -36,3 +39,39 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     if list(header) != [f.name for f in schema.fields]:
         raise ValueError(f"CSV header {header} does not match schema {[f.name for f in schema.fields]}")
     return reader.schema(schema).option("enforceSchema", False).csv(path)
+
+
+# Text that CSV exports use for a missing value, treated as NULL on read.
+NA_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def snake_case(header: str) -> str:
+    """Export header to column name: 'Geo Type Name' -> 'geo_type_name', 'y-2010' -> 'y_2010'."""
+    return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
+
+
+def read_export_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False,
+                    na_tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
+    """Read a raw CSV export into the declared schema.
+
+    Every field is read as text; headers are matched to the schema by their
+    snake_case name, not by position, so reordered or extra export columns
+    are fine and a missing one raises.  The NA spellings become NULL (a CSV
+    reader accepts one null token only), and each column is then cast to its
+    declared type, failing on malformed values.
+    """
+    text = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
+            .option("multiLine", multi_line).csv(path))
+    by_name = {snake_case(h): h for h in text.columns}
+    missing = [f.name for f in schema.fields if f.name not in by_name]
+    if missing:
+        raise ValueError(f"export at {path} lacks columns {missing}; has {text.columns}")
+    cols = []
+    for field in schema.fields:
+        raw = F.col(f"`{by_name[field.name]}`")
+        value = F.when(~raw.isin(list(na_tokens)), raw)
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return text.select(*cols)

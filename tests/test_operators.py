@@ -200,3 +200,18 @@ def test_apply_rows_runs_a_python_rule_with_a_default(spark):
     df = spark.createDataFrame([(1, "20001"), (2, None), (3, "x")], "k int, p string")
     col = apply_rows(lambda r: int(r["p"]) + r["k"], "long", "k", "p", default=0, catch=True)
     assert [r.v for r in df.select(col.alias("v")).orderBy("k").collect()] == [20002, 0, 0]
+
+
+def test_export_csv_round_trip_with_export_headers(spark, scratch_dir):
+    from starmart.sources.csv import read_export_csv
+    from starmart.sources.schemas import ZIP_POPULATION
+    from tests.conftest import data_dir
+
+    raw = spark.read.schema(ZIP_POPULATION).parquet(f"{data_dir('odd')}/zip_population.parquet")
+    headers = {"line_no": "Line No", "zip_code": "zip_code", "aggregate": "aggregate", "zip": "Zip"}
+    exported = raw.select(*[F.col(c).alias(headers.get(c, c.replace("_", "-"))) for c in raw.columns])
+    path = f"{scratch_dir}/population-export"
+    write_csv(exported, path)
+    back = read_export_csv(spark, path, ZIP_POPULATION)
+    assert back.schema == ZIP_POPULATION
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in raw.collect())
