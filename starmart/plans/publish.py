@@ -106,8 +106,10 @@ def publish_star(wh: Warehouse, root: str, run: Run | None = None) -> DataFrame:
     a rule or a written table is empty."""
     spark = wh.spark
     run = run or Run(spark, root)
-    check_fact(wh, wh.fact)
+    # Numbering checkpoints the fact, so the checks below and the writes read
+    # that materialised copy instead of computing the fact again.
     fact = numbered_fact(wh.fact)
+    check_fact(wh, fact.drop("id"))
     paths = {
         "location_dim": run.write(wh.location_dim, "star", "location_dim"),
         "air_quality_dim": run.write(wh.indicator_dim, "star", "air_quality_dim"),
