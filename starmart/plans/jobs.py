@@ -258,3 +258,7 @@ def seasonal_levels(spark: SparkSession, root: str) -> DataFrame:
 
 def station_lines_by_borough(spark: SparkSession, root: str) -> DataFrame:
     return geocoding.station_lines_by_borough(_wh(spark, root))
+
+
+def traffic_emissions_association(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.traffic_emissions_association(_wh(spark, root))

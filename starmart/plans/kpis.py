@@ -129,3 +129,27 @@ def factor_association(wh: Warehouse, factors: Sequence[str] = FACTORS) -> DataF
     ])))
     return correlation(long, ["name", "factor"], "pollution_level", "value").select(
         "name", "factor", F.col("n").cast("long"), "correlation")
+
+
+# Indicator name that stands for greenhouse-gas emissions unless the caller names another.
+EMISSIONS_INDICATOR = "Greenhouse gas emissions (CO2e)"
+
+
+def traffic_emissions_association(wh: Warehouse, traffic: Sequence[str] = TRAFFIC_INDICATORS,
+                                  emissions: str = EMISSIONS_INDICATOR) -> DataFrame:
+    """How each traffic indicator moves with greenhouse-gas emissions.
+
+    Pairs a neighborhood's traffic level with its emissions level of the same
+    year, then gives, per traffic indicator, the number of pairs and their
+    Pearson correlation (NULL below two pairs or for a constant column).
+    Association, not cause.
+    """
+    lv = wh.neighborhood_levels
+    t = lv.filter(F.col("name").isin(list(traffic))).select(
+        "neighborhood", "year", F.col("name").alias("traffic_name"), F.col("level").alias("traffic_level"))
+    e = lv.filter(F.col("name") == emissions).select(
+        "neighborhood", "year", F.col("level").alias("emissions_level"))
+    pairs = t.join(e, ["neighborhood", "year"])
+    out = correlation(pairs, ["traffic_name"], "traffic_level", "emissions_level")
+    return out.select("traffic_name", F.lit(emissions).alias("emissions_name"),
+                      F.col("n").cast("long"), "correlation")

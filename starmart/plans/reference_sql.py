@@ -498,3 +498,16 @@ WHERE regexp_matches(r.postcode, '^[0-9]{5}$') AND t.line <> ''
 GROUP BY ALL"""
 
 BY_QUERY["station_lines_by_borough"] = STATION_LINES_BY_BOROUGH
+
+TRAFFIC_EMISSIONS_ASSOCIATION = _with(_STAGED, _LOCATION, _LEVELS) + """,
+pairs AS (
+  SELECT t.name AS traffic_name, t.level AS x, e.level AS y
+  FROM levels t JOIN levels e ON t.neighborhood = e.neighborhood AND t.year = e.year
+  WHERE t.name IN ('Traffic density index', 'Vehicle miles traveled (cars)', 'Vehicle miles traveled (trucks)')
+    AND e.name = 'Greenhouse gas emissions (CO2e)')
+SELECT traffic_name, 'Greenhouse gas emissions (CO2e)' AS emissions_name, CAST(count(*) AS BIGINT) AS n,
+       CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS correlation
+FROM pairs GROUP BY traffic_name"""
+
+BY_QUERY["traffic_emissions_association"] = TRAFFIC_EMISSIONS_ASSOCIATION

@@ -29,12 +29,14 @@ class StreamPaths:
     source: str
     checkpoint: str
     table: str
-    files_per_batch: int = 1
+    files_per_batch: int | None = None  # cap on new files per micro-batch; None takes all
 
 
 def read_stream(spark: SparkSession, schema, paths: StreamPaths) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", paths.files_per_batch)
-            .parquet(paths.source))
+    reader = spark.readStream.schema(schema)
+    if paths.files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", paths.files_per_batch)
+    return reader.parquet(paths.source)
 
 
 def run_stream(rows: DataFrame, paths: StreamPaths, keys: list[str]) -> DataFrame:
