@@ -23,6 +23,12 @@ def fresh(name: str) -> str:
     return tempfile.mkdtemp(prefix=f"{name}-", dir="/tmp")
 
 
+def stream_paths(base: str, source: str, checkpoint: str, table: str) -> stream_jobs.StreamPaths:
+    """One file per micro-batch, so each file written below is its own batch."""
+    return stream_jobs.StreamPaths(source=f"{base}/{source}", checkpoint=f"{base}/{checkpoint}",
+                                   table=f"{base}/{table}", files_per_batch=1)
+
+
 def test_batch_merge_equals_full_staging_whatever_the_batching(spark):
     root = data_dir(SMALL)
     aq = read_raw(spark, root, "air_quality")
@@ -65,7 +71,7 @@ def test_stream_totals_survive_a_restart(spark):
     root = data_dir(SMALL)
     aq = read_raw(spark, root, "air_quality")
     base = fresh("stream")
-    paths = stream_jobs.StreamPaths(source=f"{base}/source", checkpoint=f"{base}/cp", table=f"{base}/table", files_per_batch=1)
+    paths = stream_paths(base, "source", "cp", "table")
     early = F.year("published_at") < 2016
     _feed(aq, paths.source, [early & (F.year("published_at") < 2012), early & (F.year("published_at") >= 2012)])
     stream_jobs.measurement_totals(spark, paths)
@@ -79,11 +85,11 @@ def test_stream_tree_counts_and_latest_replies(spark):
     root = data_dir(SMALL)
     base = fresh("stream")
     trees = read_raw(spark, root, "tree_census")
-    tpaths = stream_jobs.StreamPaths(source=f"{base}/trees", checkpoint=f"{base}/tcp", table=f"{base}/tt", files_per_batch=1)
+    tpaths = stream_paths(base, "trees", "tcp", "tt")
     _feed(trees, tpaths.source, [F.col("tree_id") % 2 == 0, F.col("tree_id") % 2 == 1, F.col("tree_id") % 3 == 0])
     assert_same_rows(stream_jobs.tree_counts(spark, tpaths), duck(root), reference_sql.STREAM_TREE_COUNTS)
     replies = read_raw(spark, root, "geocode_responses")
-    gpaths = stream_jobs.StreamPaths(source=f"{base}/replies", checkpoint=f"{base}/gcp", table=f"{base}/gt", files_per_batch=1)
+    gpaths = stream_paths(base, "replies", "gcp", "gt")
     # Newest requests first, so older replies arrive after newer ones.
     _feed(replies, gpaths.source, [F.year("requested_at") >= 2023, F.year("requested_at") < 2023])
     assert_same_rows(stream_jobs.geocode_latest(spark, gpaths), duck(root), reference_sql.STREAM_GEOCODE_LATEST)
@@ -93,7 +99,7 @@ def test_publication_windows_stream(spark):
     root = data_dir(SMALL)
     aq = read_raw(spark, root, "air_quality")
     base = fresh("stream")
-    paths = stream_jobs.StreamPaths(source=f"{base}/source", checkpoint=f"{base}/cp", table=f"{base}/table", files_per_batch=1)
+    paths = stream_paths(base, "source", "cp", "table")
     _feed(aq, paths.source, [F.year("published_at") < 2014, F.year("published_at") >= 2014])
     assert_same_rows(stream_jobs.publication_windows(spark, paths), duck(root),
                      reference_sql.STREAM_PUBLICATION_WINDOWS)
@@ -205,7 +211,7 @@ def test_clusters_cover_every_known_neighborhood(spark):
 
 def test_late_rows_beyond_the_watermark_are_dropped(spark):
     base = fresh("stream")
-    paths = stream_jobs.StreamPaths(source=f"{base}/source", checkpoint=f"{base}/cp", table=f"{base}/table", files_per_batch=1)
+    paths = stream_paths(base, "source", "cp", "table")
     schema = read_raw(spark, data_dir(SMALL), "air_quality").schema
     made_up = [  # made-up measurements: two recent years, then one for a year long closed
         (1, "NO2", "Neighborhood", "Elm", "06/01/2017", 2.0), (2, "NO2", "Neighborhood", "Elm", "06/01/2018", 3.0),
