@@ -40,3 +40,17 @@ def test_stopped_publish_keeps_previous_tables_and_rerun_publishes_once(spark):
     assert sorted(tuple(r) for r in publish.published_fact(spark).collect()) == before
     publish.rebuild_warehouse(Warehouse(spark, root), wh_root)
     assert sorted(tuple(r) for r in publish.published_fact(spark).collect()) == before
+
+
+def test_fact_is_identical_under_any_partitioning(spark):
+    root = data_dir("odd")
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(tuple(r) for r in jobs.pollution_rank_in_borough(spark, root).collect()))
+            results.append(sorted(tuple(r) for r in jobs.build_fact(spark, root).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[2] and results[1] == results[3]
