@@ -215,3 +215,14 @@ def test_export_csv_round_trip_with_export_headers(spark, scratch_dir):
     back = read_export_csv(spark, path, ZIP_POPULATION)
     assert back.schema == ZIP_POPULATION
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in raw.collect())
+
+
+def test_place_name_folding_ignores_case_and_surrounding_space_only(spark):
+    from starmart.plans.quality import _fold
+
+    names = ["Fox Park", " fox park ", "FOX PARK\t", "Straße", "STRASSE", "Bellecôte", "Bellecote", "Fox  Park"]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, n string")
+    keys = [r.k for r in df.select("i", _fold(F.col("n")).alias("k")).orderBy("i").collect()]
+    assert keys[0] == keys[1] == keys[2] == "fox park"
+    assert keys[3] == keys[4]
+    assert keys[5] != keys[6] and keys[7] != keys[0]
