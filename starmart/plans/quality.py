@@ -8,8 +8,10 @@ population, indicators without locations.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.dates import utc_date
 from starmart.plans import staging
@@ -71,14 +73,21 @@ def unmatched_place_names(wh: Warehouse) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("rows"))
 
 
+@F.pandas_udf(T.StringType())
+def _strip_casefold(names: pd.Series) -> pd.Series:
+    return names.str.strip().str.casefold()
+
+
 def _fold(text: Column) -> Column:
-    """Strip surrounding white space (any Unicode space) and fold case.
+    """Strip surrounding white space and apply full Unicode case folding.
 
-    Upper-casing then lower-casing applies the full case mappings (so
-    'STRASSE' and 'straße' meet); accents are left as they are.
+    Spark's case functions map one character at a time (so 'ß' never meets
+    'SS'), and case-insensitive collations keep them apart too; Python's
+    ``casefold`` is the full folding.  Accents are left as they are.  It runs
+    in Arrow batches and only on distinct names (places and neighborhoods,
+    both already aggregated), never on measurement rows.
     """
-    stripped = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-    return F.lower(F.upper(stripped))
+    return _strip_casefold(text)
 
 
 def place_name_variants(wh: Warehouse) -> DataFrame:
