@@ -241,3 +241,37 @@ def refresh_fact_years(wh: Warehouse, root: str, new_rows: DataFrame) -> DataFra
     write_csv(spark.read.parquet(path).select(*PUBLISHED_FACT_COLUMNS), run.path("exports", "air_quality_fact_csv"))
     run.register("air_quality_fact", path)
     return published_fact(spark)
+
+
+def _kpi_builders():
+    from starmart.plans import kpis
+
+    return {
+        "kpi_pollution_yoy": kpis.pollution_yoy,
+        "kpi_trees_by_borough": kpis.trees_by_borough,
+        "kpi_population_by_borough": kpis.population_by_borough,
+        "kpi_stations_by_borough": kpis.stations_by_borough,
+        "kpi_traffic_by_borough": kpis.traffic_by_borough,
+        "kpi_healthy_trees_by_zip": kpis.healthy_trees_by_zip,
+        "kpi_population_by_zip": kpis.population_by_zip,
+        "kpi_factor_association": kpis.factor_association,
+    }
+
+
+def publish_kpis(wh: Warehouse, root: str) -> DataFrame:
+    """Stage the raw tables once, compute every KPI table from the staged
+    copies and publish them as catalog tables; return their audit rows.
+
+    Each KPI alone would scan and deduplicate the raw exports again; here the
+    expensive part runs once per refresh and the KPIs read small, written
+    tables.  Nothing is re-pointed unless every KPI table was written.
+    """
+    spark = wh.spark
+    run = Run(spark, root)
+    staged = stage_to_run(wh, run)
+    staged.recent_trees = spark.read.parquet(run.write(wh.recent_trees, "staging", "recent_trees"))
+    paths = {name: run.write(build(staged), "kpis", name) for name, build in _kpi_builders().items()}
+    audit = audit_written(spark, paths)
+    for name, path in paths.items():
+        run.register(name, path)
+    return spark.createDataFrame(audit, AUDIT_SCHEMA)

@@ -511,3 +511,21 @@ SELECT traffic_name, 'Greenhouse gas emissions (CO2e)' AS emissions_name, CAST(c
 FROM pairs GROUP BY traffic_name"""
 
 BY_QUERY["traffic_emissions_association"] = TRAFFIC_EMISSIONS_ASSOCIATION
+
+
+def _count_of(name: str, sql: str, columns: int) -> str:
+    return f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, {columns} AS column_count FROM ({sql})"
+
+
+PUBLISH_KPIS = "\nUNION ALL\n".join([
+    _count_of("kpi_pollution_yoy", KPI_POLLUTION_YOY, 5),
+    _count_of("kpi_trees_by_borough", KPI_TREES_BY_BOROUGH, 3),
+    _count_of("kpi_population_by_borough", KPI_POPULATION_BY_BOROUGH, 3),
+    _count_of("kpi_stations_by_borough", KPI_STATIONS_BY_BOROUGH, 2),
+    _count_of("kpi_traffic_by_borough", KPI_TRAFFIC_BY_BOROUGH, 4),
+    _count_of("kpi_healthy_trees_by_zip", KPI_HEALTHY_TREES_BY_ZIP, 2),
+    _count_of("kpi_population_by_zip", KPI_POPULATION_BY_ZIP, 4),
+    _count_of("kpi_factor_association", KPI_FACTOR_ASSOCIATION, 4),
+])
+
+BY_QUERY["publish_kpis"] = PUBLISH_KPIS

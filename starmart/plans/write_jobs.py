@@ -78,3 +78,8 @@ def rebuild_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole load from raw tables to the published star; return the fact."""
     return publish.rebuild_warehouse(Warehouse(spark, root), warehouse_root(spark))
 
+
+
+def publish_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh every KPI table from one staging pass; return the audit rows."""
+    return publish.publish_kpis(Warehouse(spark, root), warehouse_root(spark))

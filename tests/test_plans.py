@@ -54,3 +54,16 @@ def test_fact_is_identical_under_any_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[2] and results[1] == results[3]
+
+
+def test_published_kpi_tables_match_their_queries(spark):
+    from starmart.plans.reference_sql import BY_QUERY
+    from tests.compare import assert_same_rows
+    from tests.conftest import duck
+
+    root = data_dir("sf0.001")
+    wh_root = tempfile.mkdtemp(prefix="warehouse-", dir="/tmp")
+    audit = publish.publish_kpis(Warehouse(spark, root), wh_root).collect()
+    assert len(audit) == 8
+    for row in audit:
+        assert_same_rows(spark.table(row.table_name), duck(root), BY_QUERY[row.table_name])

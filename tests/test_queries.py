@@ -16,7 +16,7 @@ from tests.conftest import duck
 
 SEPARATE = {"refresh_fact_years"}
 NAMES = sorted(n for n in BY_QUERY if not n.startswith("stream_") and n not in SEPARATE)
-WRITING = {"location_dim", "indicator_dim", "ingest_air_quality", "ingest_tree_census",
+WRITING = {"location_dim", "indicator_dim", "ingest_air_quality", "ingest_tree_census", "publish_kpis",
            "ingest_tree_census_old", "publish_star", "rebuild_warehouse"}
 
 
