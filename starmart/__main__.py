@@ -35,7 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here as Parquet (must not exist)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"starmart-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"starmart-{args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     result = find_job(args.job)(spark, args.raw_folder)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
