@@ -20,6 +20,8 @@ def build_session(master: str = "local[*]", app_name: str = "starmart",
     Adaptive execution re-plans joins from runtime sizes (turning a
     sort-merge join into a broadcast only when the measured side is small)
     and splits skewed shuffle partitions.  Timestamps are interpreted in UTC.
+    Streaming state (deduplication keys, running totals) lives in RocksDB,
+    off the JVM heap, so it can outgrow executor memory.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -30,6 +32,8 @@ def build_session(master: str = "local[*]", app_name: str = "starmart",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
