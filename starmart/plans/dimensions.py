@@ -7,31 +7,49 @@ single-partition window in ``small_dense_key``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import decade
 from starmart.operators.dedupe import first_per_key
-from starmart.operators.keys import small_dense_key
+from starmart.operators.keys import dense_row_ids, small_dense_key
 
 LOCATION_KEY_START = 1000
 INDICATOR_KEY_START = 50
 WAREHOUSE_YEARS = (2010, 2018)
 
 
+def build_dimension(df: DataFrame, columns: Sequence[str], key_name: str, key_start: int,
+                    order_by: Sequence[str], bounded: bool = True) -> DataFrame:
+    """A dimension: the attribute ``columns``, one row per value of the first
+    of them (its earliest row by ``order_by``), and a dense surrogate key
+    ``key_name`` counted from ``key_start`` in ``order_by`` order.
+
+    ``bounded`` dimensions (a known small bound on the natural key) are
+    numbered with one window; others with the distributed numbering, which
+    needs the shared checkpoint folder.
+    """
+    natural = columns[0]
+    order = [*order_by, natural] if natural not in order_by else list(order_by)
+    keep = [c for c in dict.fromkeys([*columns[1:], *order]) if c != natural]
+    first = first_per_key(df.select(*dict.fromkeys([natural, *keep])), natural, order, columns=keep)
+    number = small_dense_key if bounded else dense_row_ids
+    return number(first, order, key_name, key_start).select(key_name, *columns)
+
+
 def location_dim(zip_neighborhoods: DataFrame, start: int = LOCATION_KEY_START) -> DataFrame:
     """One row per zip from its first line, keyed from ``start`` in line order."""
-    first = first_per_key(zip_neighborhoods.select("zip", "line_no", "borough", "neighborhood"),
-                          "zip", "line_no", columns=["line_no", "borough", "neighborhood"])
-    keyed = small_dense_key(first, ["line_no"], "location_id", start)
-    return keyed.select("location_id", "zip", "borough", "neighborhood")
+    return build_dimension(zip_neighborhoods, ["zip", "borough", "neighborhood"], "location_id", start,
+                           ["line_no"])
 
 
 def indicator_dim(staged: DataFrame, start: int = INDICATOR_KEY_START) -> DataFrame:
     """One row per indicator name, keyed by earliest year, then name (binary order)."""
     names = staged.groupBy(F.col("name").alias("air_quality_name")).agg(F.min("year").alias("_first_year"))
-    keyed = small_dense_key(names, ["_first_year", "air_quality_name"], "air_quality_id", start)
-    return keyed.select("air_quality_id", "air_quality_name")
+    return build_dimension(names, ["air_quality_name"], "air_quality_id", start,
+                           ["_first_year", "air_quality_name"])
 
 
 def date_dim(spark: SparkSession, first_year: int = WAREHOUSE_YEARS[0],

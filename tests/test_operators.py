@@ -226,3 +226,16 @@ def test_place_name_folding_ignores_case_and_surrounding_space_only(spark):
     assert keys[0] == keys[1] == keys[2] == "fox park"
     assert keys[3] == keys[4]
     assert keys[5] != keys[6] and keys[7] != keys[0]
+
+
+def test_build_dimension_keeps_first_row_per_natural_key(spark):
+    from starmart.plans.dimensions import build_dimension
+
+    rows = [(3, 20002, "South", "Oak"), (1, 20002, "North", "Elm"), (2, 20001, "North", "Elm"),
+            (4, 20003, "South", None)]
+    df = spark.createDataFrame(rows, "line_no long, zip long, borough string, neighborhood string")
+    want = [(10, 20002, "North", "Elm"), (11, 20001, "North", "Elm"), (12, 20003, "South", None)]
+    for bounded in (True, False):
+        got = build_dimension(df, ["zip", "borough", "neighborhood"], "key", 10, ["line_no"], bounded=bounded)
+        assert got.columns == ["key", "zip", "borough", "neighborhood"]
+        assert sorted(tuple(r) for r in got.collect()) == want
