@@ -239,3 +239,26 @@ def test_build_dimension_keeps_first_row_per_natural_key(spark):
         got = build_dimension(df, ["zip", "borough", "neighborhood"], "key", 10, ["line_no"], bounded=bounded)
         assert got.columns == ["key", "zip", "borough", "neighborhood"]
         assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_yearly_totals_skip_missing_and_give_zero_for_all_missing(spark):
+    from starmart.plans.staging import staged_totals
+    from starmart.sources.schemas import AIR_QUALITY
+
+    nan = float("nan")
+    rows = [(1, "NO2", "Neighborhood", "Elm", "1/5/2016", 2.0), (2, "NO2", None, "Elm", "01/09/2016", None),
+            (3, "NO2", "Neighborhood", "Elm", "2/1/2016", nan), (4, "O3", "Neighborhood", "Oak", "6/1/2016", None),
+            (5, "O3", "Neighborhood", "Oak", "6/2/2016", nan), (6, "O3", "Borough", "Oak", "6/2/2016", 9.0),
+            (7, "O3", "Neighborhood", "Oak", "not a date", 5.0), (1, "NO2", "Neighborhood", "Elm", "1/5/2016", 2.0)]
+    full = [(i, None, n, None, None, t, None, p, None, d, v, None, None) for i, n, t, p, d, v in rows]
+    got = {(r.name, r.geo_place_name): r.data_value
+           for r in staged_totals(spark.createDataFrame(full, AIR_QUALITY)).collect()}
+    assert got == {("NO2", "Elm"): 2.0, ("O3", "Oak"): 0.0}
+
+
+def test_drop_incomplete_drops_null_and_nan(spark):
+    from starmart.operators import drop_incomplete
+
+    df = spark.createDataFrame([(1, 1.0), (2, None), (3, float("nan")), (None, 4.0)], "k int, v double")
+    assert [r.k for r in drop_incomplete(df).collect()] == [1]
+    assert sorted(r.k for r in drop_incomplete(df, ["v"]).collect() if r.k is not None) == [1]
