@@ -31,14 +31,14 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
-class _LogRow:
+class LogRow:
     __slots__ = ("seq", "kind", "path")
 
     def __init__(self, seq: int, kind: str, path: str):
         self.seq, self.kind, self.path = seq, kind, path
 
 
-class _CommitLog:
+class CommitLog:
     """An append-only log of (seq, kind, path) rows naming committed folders."""
 
     def __init__(self, spark: SparkSession, location: str):
@@ -58,7 +58,7 @@ class _CommitLog:
                 if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                     raise
                 self._rows = []
-        return [_LogRow(*r) for r in self._rows]
+        return [LogRow(*r) for r in self._rows]
 
     def next_seq(self) -> int:
         rows = self.rows()
@@ -100,7 +100,7 @@ class MeasurementTotals:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.log = _CommitLog(spark, location)
+        self.log = CommitLog(spark, location)
 
     def totals(self) -> DataFrame:
         path = self.log.latest("totals")
@@ -181,7 +181,7 @@ class StationLookup:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.log = _CommitLog(spark, location)
+        self.log = CommitLog(spark, location)
 
     def table(self) -> DataFrame | None:
         path = self.log.latest("lookup")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from starmart.operators.keys import dense_row_ids
 from starmart.plans import staging
 from starmart.plans.fact import FACT_COLUMNS, FACT_KEY, validate_fact
-from starmart.plans.incremental import _CommitLog
+from starmart.plans.incremental import CommitLog
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.catalog import require_rows
 from starmart.sources.csv import write_csv
@@ -125,7 +125,7 @@ def publish_star(wh: Warehouse, root: str, run: Run | None = None) -> DataFrame:
     for name, path in paths.items():
         run.register(name, path)
     FactByYear(spark, run.root).write(spark.read.parquet(paths["air_quality_fact"]).select(*FACT_COLUMNS), full=True)
-    log = _CommitLog(spark, f"{run.root}/_published")
+    log = CommitLog(spark, f"{run.root}/_published")
     log.commit(log.next_seq(), {**paths, "air_quality_fact_csv": run.path("exports", "air_quality_fact_csv")})
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
@@ -184,7 +184,7 @@ class FactByYear:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.log = _CommitLog(spark, f"{root.rstrip('/')}/star/air_quality_fact_by_year")
+        self.log = CommitLog(spark, f"{root.rstrip('/')}/star/air_quality_fact_by_year")
 
     def current(self) -> dict[int, str]:
         paths: dict[int, str] = {}

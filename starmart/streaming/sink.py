@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.incremental import _CommitLog
+from starmart.plans.incremental import CommitLog
 
 
 class UpsertSink:
@@ -22,7 +22,7 @@ class UpsertSink:
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
         self.spark = spark
         self.keys = list(keys)
-        self.log = _CommitLog(spark, location)
+        self.log = CommitLog(spark, location)
 
     def table(self) -> DataFrame | None:
         path = self.log.latest("table")
