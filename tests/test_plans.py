@@ -67,3 +67,13 @@ def test_published_kpi_tables_match_their_queries(spark):
     assert len(audit) == 8
     for row in audit:
         assert_same_rows(spark.table(row.table_name), duck(root), BY_QUERY[row.table_name])
+
+
+def test_command_line_runs_a_job_and_writes_its_result(spark):
+    from starmart.__main__ import main
+
+    root = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="cli-", dir="/tmp") + "/stations"
+    assert main(["kpi_stations_by_borough", root, "--output", out]) == 0
+    written = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert written == sorted(tuple(r) for r in jobs.kpi_stations_by_borough(spark, root).collect())
