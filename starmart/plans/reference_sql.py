@@ -53,10 +53,12 @@ old AS (
   SELECT objectid, cen_year, zipcode, status FROM tree_census_old
   WHERE cen_year IS DISTINCT FROM 0 AND zipcode IS DISTINCT FROM 0),
 base AS (
-  SELECT zipcode AS zip, CAST(year(d) AS INTEGER) AS year, count(*) AS c FROM recent
-  WHERE zipcode IS NOT NULL AND d IS NOT NULL GROUP BY ALL
-  UNION ALL
-  SELECT zipcode, cen_year, count(objectid) FROM old WHERE zipcode IS NOT NULL GROUP BY ALL),
+  SELECT zip, year, sum(c) AS c FROM (
+    SELECT zipcode AS zip, CAST(year(d) AS INTEGER) AS year, count(*) AS c FROM recent
+    WHERE zipcode IS NOT NULL AND d IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT zipcode, cen_year, count(objectid) FROM old WHERE zipcode IS NOT NULL GROUP BY ALL)
+  GROUP BY zip, year),
 carried AS (
   SELECT zip, CAST(y AS INTEGER) AS year, c FROM base, range(2007, 2015) t(y) WHERE base.year = 2006
   UNION ALL

@@ -128,7 +128,11 @@ def old_trees(tree_census_old: DataFrame) -> DataFrame:
 
 
 def census_counts(recent: DataFrame, old: DataFrame) -> DataFrame:
-    """Trees per (zip, year) in each census, before carrying forward."""
+    """Trees per (zip, year) over both censuses, before carrying forward.
+
+    Counts of the two censuses for the same (zip, year) add up, so every
+    (zip, year) has one base count (the carry-forward copies that one).
+    """
     recent_counts = (
         recent.filter(F.col("zipcode").isNotNull() & F.col("year").isNotNull())
         .groupBy(F.col("zipcode").alias("zip"), "year")
@@ -139,7 +143,8 @@ def census_counts(recent: DataFrame, old: DataFrame) -> DataFrame:
         .groupBy(F.col("zipcode").alias("zip"), F.col("cen_year").alias("year"))
         .agg(F.count("objectid").alias("tree_count"))
     )
-    return recent_counts.unionByName(old_counts)
+    both = recent_counts.unionByName(old_counts)
+    return both.groupBy("zip", "year").agg(F.sum("tree_count").alias("tree_count"))
 
 
 def tree_counts(recent: DataFrame, old: DataFrame,

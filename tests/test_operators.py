@@ -262,3 +262,13 @@ def test_drop_incomplete_drops_null_and_nan(spark):
     df = spark.createDataFrame([(1, 1.0), (2, None), (3, float("nan")), (None, 4.0)], "k int, v double")
     assert [r.k for r in drop_incomplete(df).collect()] == [1]
     assert sorted(r.k for r in drop_incomplete(df, ["v"]).collect() if r.k is not None) == [1]
+
+
+def test_census_counts_add_up_when_both_censuses_report_a_zip_year(spark):
+    from starmart.plans.staging import census_counts, tree_counts
+
+    recent = spark.createDataFrame([(1, 20001, 2015), (2, 20001, 2015)], "tree_id long, zipcode long, year int")
+    old = spark.createDataFrame([(9, 2015, 20001)], "objectid long, cen_year int, zipcode long")
+    assert [tuple(r) for r in census_counts(recent, old).collect()] == [(20001, 2015, 3)]
+    got = sorted((r.year, r.tree_count) for r in tree_counts(recent, old).collect())
+    assert got == [(2015, 3), (2016, 3), (2017, 3), (2018, 3)]
