@@ -5,8 +5,8 @@ Two ways to number rows 0, 1, 2 ... in a given order:
 * ``small_dense_key`` - one global window.  It runs in a single partition,
   so it is only for tables with a known small bound (a dimension keyed by
   zip or indicator name).
-* ``dense_row_ids`` - distributed: range-partition and sort by the order,
-  pin the partitioning with a reliable checkpoint, count rows per partition
+* ``dense_row_ids`` - distributed: range-partition by the order, pin the
+  partitioning with a reliable checkpoint, count rows per partition
   (one small row per partition), turn the counts into offsets and add each
   row's position inside its partition.  No step holds more than one
   partition's rows, so it scales with the table.
@@ -49,7 +49,6 @@ def dense_row_ids(df: DataFrame, order_by: Sequence[str], name: str = "id", star
     order = list(order_by)
     tagged = (
         df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
