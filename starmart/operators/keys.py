@@ -39,7 +39,7 @@ def dense_row_ids(df: DataFrame, order_by: Sequence[str], name: str = "id", star
     """Prepend ``name`` numbered densely from ``start`` in ``order_by`` order.
 
     ``order_by`` must be a unique key of ``df`` for the numbering to be
-    reproducible.  The sorted, partition-tagged rows are checkpointed to the
+    reproducible.  The range-partitioned, partition-tagged rows are checkpointed to the
     shared checkpoint folder so that the per-partition counts and the rows
     they number come from the same materialisation.
     """
