@@ -20,16 +20,18 @@ def parse_mdy(text: Column | str) -> Column:
 
     The shape check rejects empty text, ISO order, letters and short years
     before the calendar check, which rejects dates such as 06/31 or 02/29 of
-    a common year.  NULL input stays NULL.
+    a common year, and year 0000 (there is no year 0).  NULL input stays NULL.
     """
     text = _col(text)
-    return F.when(text.rlike(_MDY_SHAPE), F.try_to_date(text, "M/d/yyyy"))
+    parsed = F.try_to_date(text, "M/d/yyyy")
+    return F.when(text.rlike(_MDY_SHAPE) & (F.year(parsed) >= 1), parsed)
 
 
 def parse_padded_mdy(text: Column | str) -> Column:
     """Parse MM/DD/YYYY with zero padding; NULL when invalid."""
     text = _col(text)
-    return F.when(text.rlike(_PADDED_MDY_SHAPE), F.try_to_date(text, "MM/dd/yyyy"))
+    parsed = F.try_to_date(text, "MM/dd/yyyy")
+    return F.when(text.rlike(_PADDED_MDY_SHAPE) & (F.year(parsed) >= 1), parsed)
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -14,7 +14,7 @@ m_raw AS (SELECT DISTINCT ON (unique_id) * FROM air_quality),
 m AS (
   SELECT unique_id, indicator_id, name, geo_type_name, geo_place_name, published_at,
          start_date AS start_text,
-         CASE WHEN regexp_matches(start_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+         CASE WHEN regexp_matches(start_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') AND NOT ends_with(start_date, '/0000')
               THEN CAST(try_strptime(start_date, '%m/%d/%Y') AS DATE) END AS d,
          CASE WHEN isnan(data_value) THEN NULL ELSE data_value END AS v
   FROM m_raw)"""
@@ -46,7 +46,7 @@ levels AS (
 _TREES = """
 recent AS (
   SELECT tree_id, zipcode, status, health, borough, created_at,
-         CASE WHEN regexp_matches(created_at, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+         CASE WHEN regexp_matches(created_at, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') AND NOT ends_with(created_at, '/0000')
               THEN CAST(try_strptime(created_at, '%m/%d/%Y') AS DATE) END AS d
   FROM (SELECT DISTINCT ON (tree_id) * FROM tree_census)),
 old AS (
@@ -353,7 +353,7 @@ WITH oc AS (
   SELECT CAST(cen_year AS INTEGER) AS year, zipcode AS zip, CAST(count(*) AS BIGINT) AS c FROM tree_census_old
   WHERE cen_year IS DISTINCT FROM 0 AND zipcode IS DISTINCT FROM 0 AND zipcode IS NOT NULL GROUP BY ALL),
 rd AS (
-  SELECT zipcode, CASE WHEN regexp_matches(created_at, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+  SELECT zipcode, CASE WHEN regexp_matches(created_at, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') AND NOT ends_with(created_at, '/0000')
                        THEN CAST(try_strptime(created_at, '%m/%d/%Y') AS DATE) END AS d
   FROM tree_census WHERE zipcode IS NOT NULL),
 rc AS (SELECT CAST(year(d) AS INTEGER) AS year, zipcode AS zip, CAST(count(*) AS BIGINT) AS c FROM rd
@@ -467,7 +467,7 @@ BY_QUERY: dict[str, str] = {
 INDICATOR_UNITS = """
 WITH m AS (
   SELECT DISTINCT ON (unique_id) name, measure, measure_info,
-         CASE WHEN regexp_matches(start_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+         CASE WHEN regexp_matches(start_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') AND NOT ends_with(start_date, '/0000')
               THEN CAST(try_strptime(start_date, '%m/%d/%Y') AS DATE) END AS d
   FROM air_quality),
 u AS (

@@ -22,11 +22,11 @@ from starmart.sources.csv import read_csv, write_csv
 
 def test_parse_mdy_accepts_padding_and_rejects_bad_dates(spark):
     texts = ["1/5/2015", "01/05/2015", "13/45/2015", "06/31/2015", "2015-01-05", "", "N/A", "7/1/14",
-             "07/01/20l6", "02/29/2016", "02/29/2015", None]
+             "07/01/20l6", "02/29/2016", "02/29/2015", "1/1/0000", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.d for r in df.select(parse_mdy("t").alias("d")).collect()]
     day = dt.date(2015, 1, 5)
-    assert got == [day, day, None, None, None, None, None, None, None, dt.date(2016, 2, 29), None, None]
+    assert got == [day, day, None, None, None, None, None, None, None, dt.date(2016, 2, 29), None, None, None]
 
 
 def test_utc_date_and_month_ignore_session_zone(spark):
