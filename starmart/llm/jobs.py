@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import encoding, neighbours, packing, quality, secrets, simhash, token_file, toxicity
+from starmart.llm import encoding, licenses, neighbours, packing, quality, secrets, simhash, token_file, toxicity, unigram
 from starmart.llm.samples import held_out
 from starmart.session import scratch_path
 from starmart.sources.tables import raw_path
@@ -67,3 +67,15 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     vectors = table(spark, root, "embeddings")
     return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's licence notices: which licence, on which line and how similar."""
+    return licenses.scan(table(spark, root, "documents"))
+
+
+def piece_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """Every document in unigram pieces: how many, their digest, and the characters that decoding gives back."""
+    return unigram.encode_documents(table(spark, root, "documents")).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
+        F.length("decoded").cast("long").alias("decoded_chars"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
