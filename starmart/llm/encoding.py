@@ -7,6 +7,7 @@ is encoded once and remembered.  The ids equal those of encoding the text in one
 
 from __future__ import annotations
 
+import base64
 import functools
 import os
 import re
@@ -14,6 +15,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,6 +26,9 @@ REMEMBERED = 500_000
 AT_ONCE = 4096
 TEXTS_AT_ONCE = 256
 
+#: How byte-level tokenizers split a text into words.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _SPACE_RUN = re.compile(r"\s \s?| \s|^ | $")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -64,14 +69,31 @@ class PieceEncoder:
             begin = end
 
 
+class RankEncoder:
+    """Encodes texts with the byte-level ranks in the .tiktoken file at ``path``.
+
+    This is faster on unseen words, and gives the ids that a JSON file of the same
+    vocabulary gives.
+    """
+
+    def __init__(self, path: str):
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+        self._encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers; none for an empty or null text."""
+        return [array("I", self._encode(t)).tobytes() if t else b"" for t in texts]
+
+
 @functools.lru_cache(maxsize=2)
-def piece_encoder(path: str) -> PieceEncoder:
+def encoder(path: str) -> PieceEncoder | RankEncoder:
     """This process's encoder for a tokenizer file, with what it remembers.
 
     Spark runs a worker for each core, so the library's own threads are switched off.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return PieceEncoder(path)
+    return RankEncoder(path) if path.endswith(".tiktoken") else PieceEncoder(path)
 
 
 def tokenizer_file(name: str) -> str:
@@ -82,15 +104,15 @@ def tokenizer_file(name: str) -> str:
 def token_ids(text: Column, path: str | None, file: str, end_id: int) -> Column:
     """Each text's ids followed by ``end_id``, as a binary of little-endian unsigned 32-bit numbers.
 
-    ``path`` is the tokenizer's JSON file; if it is None, ``file`` in TOKENIZER_DIR is used.
+    ``path`` is the tokenizer's .json or .tiktoken file; if it is None, ``file`` in TOKENIZER_DIR is used.
     Every executor must have it.  A null text counts as empty.
     """
     end = array("I", [end_id]).tobytes()
 
     @F.arrow_udf("binary")
     def of(texts: pa.Array) -> pa.Array:
-        encoder = piece_encoder(path or tokenizer_file(file))
+        own = encoder(path or tokenizer_file(file))
         return pa.array([ids + end for i in range(0, len(texts), TEXTS_AT_ONCE)
-                         for ids in encoder.encode(texts[i:i + TEXTS_AT_ONCE].to_pylist())], pa.binary())
+                         for ids in own.encode(texts[i:i + TEXTS_AT_ONCE].to_pylist())], pa.binary())
 
     return of(text)

@@ -10,7 +10,7 @@ from starmart.llm.samples import held_out
 from starmart.session import scratch_path
 from starmart.sources.tables import raw_path
 
-BYTE_BPE, BYTE_BPE_END = "byte_bpe_50k.json", 0
+BYTE_BPE, BYTE_BPE_END = "byte_bpe_50k.tiktoken", 0
 WORD_BPE, WORD_BPE_END, WORD_BPE_SIZE = "word_bpe_49k.json", 1, 49_408
 
 

@@ -81,16 +81,17 @@ class LicenseMatcher:
     def scan(self, text: str | None) -> list[dict]:
         """Matches of a text's lines and of its paragraphs of several lines.
 
-        ``line`` counts from 0 and is a paragraph's first.  A paragraph that matches as a
-        whole is reported once, not line by line.
+        ``line`` counts from 0 and is a paragraph's first.  A paragraph is tried as a whole
+        if none of its lines matches by itself.
         """
         found, paragraph = [], []
         for number, line in enumerate([*(text or "").split("\n"), ""]):
             if line.strip():
                 paragraph.append((number, line))
             elif paragraph:
-                whole = self.match("\n".join(x for _, x in paragraph)) if len(paragraph) > 1 else None
-                matches = [(paragraph[0][0], whole)] if whole else [(n, self.match(x)) for n, x in paragraph]
+                matches = [(n, self.match(x)) for n, x in paragraph]
+                if len(paragraph) > 1 and not any(m for _, m in matches):
+                    matches = [(paragraph[0][0], self.match("\n".join(x for _, x in paragraph)))]
                 found += [{"license": m[0], "line": n, "dice": m[1]} for n, m in matches if m]
                 paragraph = []
         return found
