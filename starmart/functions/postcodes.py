@@ -3,7 +3,8 @@
 Geocoders and address files mix plain five-digit zips with ZIP+4 codes,
 pairs of zips joined by a colon, placeholders and junk.  Only plain zips can
 be joined to the zip-keyed tables, so every postcode is classed first.
-No trimming is done: a code with surrounding spaces is 'other'.
+No trimming is done: a code with surrounding white space, a final new line
+included, is 'other'.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ MULTIPLE = "multiple"
 MISSING = "missing"
 OTHER = "other"
 
-_FIVE_DIGITS = r"^[0-9]{5}$"
-_ZIP_PLUS_4 = r"^[0-9]{5}-[0-9]{4}$"
-_MULTIPLE = r"^[0-9]{5}:[0-9]{5}$"
+_FIVE_DIGITS = r"^[0-9]{5}\z"
+_ZIP_PLUS_4 = r"^[0-9]{5}-[0-9]{4}\z"
+_MULTIPLE = r"^[0-9]{5}:[0-9]{5}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -29,8 +29,8 @@ def case_by_year(year: Column | str, columns: Mapping[int, Column | str]) -> Col
     return expr
 
 
-# Fixed-point type for exact sums: 29 integer and 9 fractional digits.
-EXACT_SUM_TYPE = "decimal(38,9)"
+# Fixed-point type for exact sums: 20 integer and 18 fractional digits.
+EXACT_SUM_TYPE = "decimal(38,18)"
 
 
 def exact_sum(value: Column | str) -> Column:
@@ -39,6 +39,11 @@ def exact_sum(value: Column | str) -> Column:
     A floating-point sum depends on the order rows are added, which changes
     with partitioning; near-equal totals can then swap places in a ranking
     from one run to the next.  Summing decimals is exact, so the result is
-    the same under any partitioning.  Inputs are rounded to 9 decimals.
+    the same under any partitioning.  Where a value or the sum is too large
+    for the decimal type, or a value is so small that it would lose its first
+    digits, the floating-point sum is returned instead.
     """
-    return F.sum(_col(value).cast(EXACT_SUM_TYPE)).cast("double")
+    value = _col(value)
+    fixed = value.try_cast(EXACT_SUM_TYPE)
+    exact = F.when(value.isNull() | (fixed.isNotNull() & ((value == 0) | (F.abs(value) >= 1e-9))), F.lit(1)).otherwise(0)
+    return F.when(F.min(exact) == 1, F.coalesce(F.try_sum(fixed).cast("double"), F.sum(value))).otherwise(F.sum(value))

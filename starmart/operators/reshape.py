@@ -30,23 +30,20 @@ def carry_forward(counts: DataFrame, key: str, year: str, value: str,
     ``rules`` holds (base_year, last_year) pairs: a key's value in base_year
     is copied onto every year up to last_year.  The result has one row per
     (key, year); a carried value replaces the key's own value for that year,
-    and an own value stands where nothing is carried onto it.  Carried rows
-    are generated with ``explode(sequence(...))`` and the choice is one
-    aggregation, so the work is a single shuffle of already-aggregated rows.
+    and an own value stands where nothing is carried onto it.  ``counts`` is
+    read once: every row yields its own year and the years it is carried to,
+    and the choice is one aggregation.
     """
-    base = counts.select(F.col(key), F.col(year), F.col(value), F.lit(0).alias("_carried"))
-    carried = None
+    later = F.array().cast("array<int>")
     for base_year, last_year in rules:
-        part = (
-            counts.filter(F.col(year) == base_year)
-            .select(F.col(key), F.explode(F.sequence(F.lit(base_year + 1), F.lit(last_year))).alias(year),
-                    F.col(value), F.lit(1).alias("_carried"))
-        )
-        carried = part if carried is None else carried.unionByName(part)
-    both = base if carried is None else base.unionByName(carried)
-    carried_value = F.max(F.when(F.col("_carried") == 1, F.col(value)))
-    own_value = F.sum(F.when(F.col("_carried") == 0, F.col(value)))
-    return both.groupBy(key, year).agg(F.coalesce(carried_value, own_value).alias(value))
+        if last_year > base_year:
+            later = F.when(F.col(year) == base_year, F.sequence(F.lit(base_year + 1), F.lit(last_year))).otherwise(later)
+    own = F.array(F.struct(F.col(year).cast("int").alias("year"), F.lit(False).alias("carried")))
+    carried = F.transform(later, lambda y: F.struct(y.alias("year"), F.lit(True).alias("carried")))
+    kind = counts.schema[year].dataType
+    spread = counts.select(F.col(key), F.col(value), F.inline(F.concat(own, carried)).alias("_year", "_carried"))
+    return spread.groupBy(key, F.col("_year").cast(kind).alias(year)).agg(F.coalesce(
+        F.max(F.when(F.col("_carried"), F.col(value))), F.sum(F.when(~F.col("_carried"), F.col(value)))).alias(value))
 
 
 def append_relabelled_copies(df: DataFrame, year: str, copies: Sequence[int], relabel_from: int,

@@ -72,6 +72,12 @@ class _Grid:
         return F.flatten(F.transform(bands, cells_for))
 
 
+def _on_sphere(lat: Column, lon: Column) -> tuple[Column, Column]:
+    """The same point with a latitude within -90 to 90: beyond a pole, one comes down on the other side."""
+    folded = F.when(F.abs(lat) <= 90, lat).otherwise(F.degrees(F.asin(F.sin(F.radians(lat)))))
+    return folded, F.when((F.abs(lat) > 90) & (F.cos(F.radians(lat)) < 0), lon + 180).otherwise(lon)
+
+
 def nearest_within(points: DataFrame, candidates: DataFrame, *, point_id: str, point_lat: str,
                    point_lon: str, cand_id: str, cand_lat: str, cand_lon: str,
                    radius_m: float, carry: list[str] | None = None,
@@ -89,17 +95,18 @@ def nearest_within(points: DataFrame, candidates: DataFrame, *, point_id: str, p
     probes = (
         points.filter(plat.isNotNull() & plon.isNotNull())
         .select(F.col(point_id).alias("_pid"), plat.alias("_plat"), plon.alias("_plon"),
-                F.explode(grid.probes(plat, plon)).alias("_probe"))
+                F.explode(grid.probes(*_on_sphere(plat, plon))).alias("_probe"))
         .select("_pid", "_plat", "_plon", F.col("_probe.band").alias("_band"),
                 F.col("_probe.cell").alias("_cell"))
     )
     clat, clon = F.col(cand_lat), F.col(cand_lon)
-    band = grid.band(clat)
+    grid_lat, grid_lon = _on_sphere(clat, clon)
+    band = grid.band(grid_lat)
     placed = (
         candidates.filter(clat.isNotNull() & clon.isNotNull())
         .select(F.col(cand_id).alias("_cid"), clat.alias("_clat"), clon.alias("_clon"),
                 *[F.col(c).alias(f"_c_{c}") for c in carry],
-                band.alias("_band"), grid.cell(clon, band).alias("_cell"))
+                band.alias("_band"), grid.cell(grid_lon, band).alias("_cell"))
     )
     dist = haversine_m(F.col("_plat"), F.col("_plon"), F.col("_clat"), F.col("_clon"), earth_radius_m)
     in_range = (

@@ -20,18 +20,20 @@ from pyspark.sql import types as T
 def correlation(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
     """Pearson correlation of ``x`` and ``y`` per group, with the row count ``n``.
 
-    NULL when n < 2 or either column is constant.  The sample covariance and
-    standard deviations are merged with Spark's stable moment aggregates,
-    so a constant column has a standard deviation of exactly 0.
+    NULL when n < 2 or either column is constant.  Constancy is told by the
+    extremes: merging partial moments can leave a constant column with a tiny
+    deviation above 0.
     """
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.covar_samp(x, y).alias("_cov"),
         F.stddev_samp(x).alias("_sx"),
         F.stddev_samp(y).alias("_sy"),
+        (F.min(x) < F.max(x)).alias("_vx"),
+        (F.min(y) < F.max(y)).alias("_vy"),
     ).select(
         *keys, "n",
-        F.when((F.col("n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0),
+        F.when((F.col("n") >= 2) & F.col("_vx") & F.col("_vy") & (F.col("_sx") > 0) & (F.col("_sy") > 0),
                F.col("_cov") / (F.col("_sx") * F.col("_sy"))).alias("correlation"),
     )
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.dates import utc_date
 from starmart.functions.values import exact_sum
 from starmart.plans import geocoding, staging
 
@@ -153,17 +154,18 @@ class MeasurementTotals:
 
 def publication_batches(air_quality: DataFrame, years_per_batch: int = 1) -> list[tuple]:
     """Half-open [start, end) publication intervals covering every published_at,
-    each ``years_per_batch`` calendar years long, in time order.
+    each ``years_per_batch`` UTC calendar years long, in time order.
 
     Only the distinct publication years reach the driver (a few dozen rows).
     """
-    years = [r.y for r in air_quality.select(F.year("published_at").alias("y")).distinct().collect()
+    years = [r.y for r in air_quality.select(F.year(utc_date("published_at")).alias("y")).distinct().collect()
              if r.y is not None]
     if not years:
         return []
     first, last = min(years), max(years)
     starts = range(first, last + 1, years_per_batch)
-    return [(dt.datetime(y, 1, 1), dt.datetime(y + years_per_batch, 1, 1)) for y in starts]
+    edge = lambda y: dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc)
+    return [(edge(y), edge(y + years_per_batch)) for y in starts]
 
 
 def merge_in_batches(spark: SparkSession, air_quality: DataFrame, location: str,

@@ -188,7 +188,8 @@ class FactByYear:
 
     def current(self) -> dict[int, str]:
         paths: dict[int, str] = {}
-        for row in self.log.rows():
+        # A write's "full" entry comes before its years, whatever order the log has them in.
+        for row in sorted(self.log.rows(), key=lambda r: (r.seq, r.kind != "full")):
             if row.kind == "full":
                 paths = {}
             elif row.kind.startswith("year:"):
@@ -199,10 +200,11 @@ class FactByYear:
         seq = self.log.next_seq()
         folder = self.log.fresh_path("years", seq)
         fact.withColumn("part_year", F.col("year")).write.partitionBy("part_year").parquet(folder)
-        years = [r.part_year for r in self.spark.read.parquet(folder).select("part_year").distinct().collect()]
+        years = [r.part_year for r in self.spark.read.schema("part_year int").parquet(folder).distinct().collect()]
         entries = {"full": folder} if full else {}
         entries.update({f"year:{y}": f"{folder}/part_year={y}" for y in years})
-        self.log.commit(seq, entries)
+        if entries:  # new rows may touch only years that the fact doesn't cover
+            self.log.commit(seq, entries)
 
     def read(self) -> DataFrame:
         paths = list(self.current().values())

@@ -51,25 +51,22 @@ def run_stream(rows: DataFrame, paths: StreamPaths, keys: list[str]) -> DataFram
     return table
 
 
-def _distinct_measurements(stream: DataFrame, dedupe_delay: str) -> DataFrame:
-    """Drop repeated deliveries of a measurement.
-
-    Copies are exact, so they share published_at; keying the dedupe on
-    (unique_id, published_at) under a watermark on published_at lets the
-    state of a key expire once the stream has moved ``dedupe_delay`` past it,
-    which bounds the state for an endless stream delivered in publication
-    order.
+def _distinct_measurements(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a measurement, however late they come.
+
+    There is no watermark, since it would drop every row that arrives behind
+    it, not only copies.  The ids seen are kept as state, on disk with RocksDB.
     """
-    return stream.withWatermark("published_at", dedupe_delay).dropDuplicates(["unique_id", "published_at"])
+    return stream.dropDuplicates(["unique_id"])
 
 
-def measurement_totals(spark: SparkSession, paths: StreamPaths, dedupe_delay: str = "7 days") -> DataFrame:
+def measurement_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Yearly totals per (year, name, place), kept current as measurements arrive.
 
     A late measurement (published long after its period) still adds to its
     own year: the totals are keyed by the measurement year, not by arrival.
     """
-    rows = _distinct_measurements(read_stream(spark, AIR_QUALITY, paths), dedupe_delay)
+    rows = _distinct_measurements(read_stream(spark, AIR_QUALITY, paths))
     rows = rows.select(F.year(parse_mdy("start_date")).cast("int").alias("year"), "name", "geo_type_name",
                        "geo_place_name", nan_to_null("data_value").alias("data_value"))
     usable = filter_not_equal(rows.filter(F.col("year").isNotNull()), "geo_type_name", "Borough")
@@ -78,9 +75,9 @@ def measurement_totals(spark: SparkSession, paths: StreamPaths, dedupe_delay: st
     return run_stream(totals, paths, ["year", "name", "geo_place_name"])
 
 
-def publication_windows(spark: SparkSession, paths: StreamPaths, dedupe_delay: str = "7 days") -> DataFrame:
+def publication_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Measurements published per UTC calendar month and indicator, with their value sum."""
-    rows = _distinct_measurements(read_stream(spark, AIR_QUALITY, paths), dedupe_delay)
+    rows = _distinct_measurements(read_stream(spark, AIR_QUALITY, paths))
     monthly = rows.groupBy(utc_month_start("published_at").alias("window_start"), "name").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         exact_sum(nan_to_null("data_value")).alias("value_sum"))
