@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors, and queries, that meet in one step.
-BLOCK_ROWS = 2048
+#: Vectors and queries that meet in one step.  Each query passes on its best of every block,
+#: so larger vector blocks mean less to merge.
+VECTORS_AT_ONCE, QUERIES_AT_ONCE = 8192, 1024
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20,
     Rows take no part if the id is null, or the vector is null, zero, holds a null or
     non-finite number, or hasn't as many components as most.
 
-    Vectors and queries are dealt into blocks of about BLOCK_ROWS by a hash of the id, and
-    every query block meets every vector block, in tasks of bounded size however many
+    Vectors and queries are dealt into blocks of even size by a hash of the id, and every
+    query block meets every vector block, in tasks of bounded size however many
     vectors are alike.  Each meeting passes on k rows a query.
     """
     size = F.size("embedding")
@@ -86,7 +87,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20,
         return vectors.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").limit(0)
     dimensions, n, longest = common
     vectors, queries = vectors.where(size == dimensions), queries.where(size == dimensions)
-    blocks, asked = (-(-rows // BLOCK_ROWS) or 1 for rows in (n, queries.count()))
+    blocks, asked = -(-n // VECTORS_AT_ONCE), -(-queries.count() // QUERIES_AT_ONCE) or 1
 
     own = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
