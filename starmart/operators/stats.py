@@ -115,3 +115,32 @@ def least_squares(df: DataFrame, keys: Sequence[str], y: str, regressors: Sequen
                            T.StructField("n", T.LongType(), False),
                            T.StructField("coefficient", T.DoubleType(), True)])
     return sums.groupBy(*keys).applyInPandas(_solve_group(regressors, keys, min_rows), schema)
+
+
+def within_effects(df: DataFrame, key: str, unit: str, period: str, y: str, regressors: Sequence[str]) -> DataFrame:
+    """Least squares of ``y`` on ``regressors`` with an intercept for each ``unit``
+    and each ``period``, per value of ``key``.
+
+    One row per (key, term): ``n`` rows, ``units`` and the ``coefficient``, which
+    is NULL for all terms unless the rows determine every one.  A group has a row
+    for each unit and period, and is solved in one task: use it where that number
+    doesn't grow with the data.
+    """
+    names = list(regressors)
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        columns = pd.concat([rows[[*names, y]].astype(float), pd.get_dummies(rows[period], dtype=float)], axis=1)
+        # What units have in common with their own mean goes first, then what periods explain.
+        inner = (columns - columns.groupby(rows[unit]).transform("mean")).to_numpy()
+        moves, periods = inner[:, :len(names) + 1], inner[:, len(names) + 1:]
+        left = moves - periods @ np.linalg.lstsq(periods, moves, rcond=1e-10)[0]
+        x, before = left[:, :-1], np.linalg.norm(moves[:, :-1], axis=0)
+        size = np.linalg.norm(x, axis=0)
+        coefficients: Sequence[float | None] = [None] * len(names)
+        if (size > 1e-9 * before).all() and np.linalg.matrix_rank(x / size, tol=1e-7) == len(names):
+            coefficients = np.linalg.lstsq(x / size, left[:, -1], rcond=None)[0] / size
+        return pd.DataFrame({key: rows[key].iloc[0], "term": names, "n": len(rows), "units": rows[unit].nunique(),
+                             "coefficient": pd.array(coefficients, dtype="Float64")})
+
+    schema = T.StructType([df.schema[key], *T.StructType.fromDDL("term string, n long, units long, coefficient double")])
+    return df.select(key, unit, period, y, *names).groupBy(key).applyInPandas(solve, schema)

@@ -7,15 +7,18 @@ the measurement volume.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.stats import least_squares, linear_trend
+from starmart.operators.stats import least_squares, linear_trend, within_effects
 from starmart.plans import fact as fact_plan
 from starmart.plans.dimensions import WAREHOUSE_YEARS
 from starmart.plans.kpis import neighborhood_year_profile, population_by_borough, stations_by_borough
 from starmart.plans import staging
 from starmart.plans.staging import census_counts, first_population_lines
+from starmart.functions.dates import utc_date
 from starmart.functions.values import exact_sum
 from starmart.plans.warehouse import Warehouse
 
@@ -128,6 +131,68 @@ def pollution_factor_regression(wh: Warehouse) -> DataFrame:
                          min_rows=5)
 
 
+def factor_effects_within_zips(wh: Warehouse) -> DataFrame:
+    """Per indicator, how the level moves with a zip's own population and trees.
+
+    Lasting differences between zips and citywide changes from year to year
+    are taken out.  Stations don't change over the years, so they can't take
+    part.  Association, not cause.
+    """
+    rows = wh.fact.join(wh.indicator_dim, "air_quality_id").select(
+        F.col("air_quality_name").alias("name"), "location_id", "year", "pollution_level",
+        F.col("population_count").alias("population"), "tree_count")
+    return within_effects(rows, "name", "location_id", "year", "pollution_level", ["population", "tree_count"]) \
+        .withColumnRenamed("units", "locations")
+
+
+def population_exposure_by_borough(wh: Warehouse) -> DataFrame:
+    """The mean level over a borough's zips, weighted by their residents of the year.
+
+    Zips without a population above 0 are left out.
+    """
+    rows = pollution_by_zip(wh).join(wh.population.filter(F.col("population") > 0), ["zip", "year"])
+    weighted = exact_sum(F.col("pollution_level") * F.col("population")) / F.sum("population")
+    return rows.groupBy("borough", "year", "name").agg(
+        # Rounding must not carry the mean past the levels it is made of.
+        F.greatest(F.min("pollution_level"), F.least(F.max("pollution_level"), weighted)).alias("exposure"),
+        F.sum("population").cast("long").alias("population"), F.count(F.lit(1)).cast("long").alias("zips"))
+
+
+def neighborhood_burden(wh: Warehouse, indicators: Sequence[str] | None = None) -> DataFrame:
+    """One score per neighborhood and year over ``indicators`` (default: all),
+    whose units can't be added.
+
+    A neighborhood's standing for an indicator is the share of the other
+    neighborhoods that have a lower level, equal ones counting half: 0 is the
+    cleanest, 1 the worst.  ``burden`` is the mean of its standings.
+    """
+    levels = wh.neighborhood_levels.withColumn("level", F.round("level", 6))
+    if indicators is not None:
+        levels = levels.filter(F.col("name").isin(list(indicators)))
+    group = Window.partitionBy("name", "year")
+    lower = F.rank().over(group.orderBy("level")) - 1
+    equal = F.count(F.lit(1)).over(Window.partitionBy("name", "year", "level")) - 1
+    standings = levels.select("neighborhood", "year", F.count(F.lit(1)).over(group).alias("n"),
+                              (lower + equal / 2).alias("above")).filter(F.col("n") >= 2)
+    return standings.groupBy("neighborhood", F.col("year").cast("int").alias("year")).agg(
+        F.avg(F.col("above") / (F.col("n") - 1)).alias("burden"), F.count(F.lit(1)).cast("long").alias("indicators"))
+
+
+def level_revisions(wh: Warehouse) -> DataFrame:
+    """How each yearly total grew with the measurements published in each UTC year.
+
+    Totals build up in the order of the years, so they don't depend on the
+    partitioning.
+    """
+    published = F.year(utc_date("published_at")).cast("int").alias("published_year")
+    key = ["year", "name", "geo_place_name"]
+    added = staging.usable_measurements(wh.raw.air_quality, [published]).groupBy(*key, "published_year").agg(
+        staging.total("data_value").alias("added_value"), F.count(F.lit(1)).alias("added"))
+    so_far = Window.partitionBy(*key).orderBy("published_year").rowsBetween(Window.unboundedPreceding, 0)
+    return added.select(*key, "published_year", "added_value", F.sum("added_value").over(so_far).alias("data_value"),
+                        F.sum("added").over(so_far).cast("long").alias("measurements"))
+
+
 def approx_level_percentiles(wh: Warehouse, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of neighborhood levels.
 

@@ -13,6 +13,8 @@ broadcasts whichever side it measures to be small at run time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,12 @@ FACT_KEY = ("location_id", "year", "air_quality_id")
 MEASURES = ("pollution_level", "tree_count", "train_count", "population_count")
 
 
-def located_levels(staged: DataFrame, location: DataFrame) -> DataFrame:
+def located_levels(staged: DataFrame, location: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Staged totals at places that equal a location's neighborhood exactly,
     one row per location (zip) of that neighborhood."""
     loc = location.select("location_id", "zip", "borough", "neighborhood")
     return staged.join(loc, staged["geo_place_name"] == loc["neighborhood"]).select(
-        "location_id", "zip", "borough", "neighborhood", "year", "name",
+        "location_id", "zip", "borough", "neighborhood", "year", "name", *extra_keys,
         F.col("data_value").alias("pollution_level"),
     )
 
@@ -48,16 +50,17 @@ def neighborhood_levels(staged: DataFrame, location: DataFrame) -> DataFrame:
 
 def build_fact(staged: DataFrame, location: DataFrame, indicator: DataFrame, trees: DataFrame,
                stations: DataFrame, population: DataFrame, keep_unmatched: bool = False,
-               years: tuple[int, int] = WAREHOUSE_YEARS) -> DataFrame:
+               years: tuple[int, int] = WAREHOUSE_YEARS, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Assemble the fact.
 
     By default a row needs a tree count, a station count and a non-NULL
     population (so a zip with no station has no rows).  With
     ``keep_unmatched`` those rows stay, restricted to the warehouse years,
-    with NULL in the missing measures.
+    with NULL in the missing measures.  ``extra_keys`` are further columns of
+    ``staged`` that belong to the grain.
     """
     ind = indicator.select("air_quality_id", F.col("air_quality_name").alias("name"))
-    rows = located_levels(staged, location).join(ind, "name")
+    rows = located_levels(staged, location, extra_keys).join(ind, "name")
     how = "left" if keep_unmatched else "inner"
     if keep_unmatched:
         rows = rows.filter(F.col("year").between(*years))
@@ -69,7 +72,7 @@ def build_fact(staged: DataFrame, location: DataFrame, indicator: DataFrame, tre
     )
     return fact.select(
         F.col("location_id").cast("long"), F.col("year").cast("int"), F.col("air_quality_id").cast("long"),
-        F.col("pollution_level").cast("double"), F.col("tree_count").cast("long"),
+        *extra_keys, F.col("pollution_level").cast("double"), F.col("tree_count").cast("long"),
         F.col("train_count").cast("long"), F.col("population_count").cast("long"),
     )
 

@@ -262,3 +262,32 @@ def station_lines_by_borough(spark: SparkSession, root: str) -> DataFrame:
 
 def traffic_emissions_association(spark: SparkSession, root: str) -> DataFrame:
     return kpis.traffic_emissions_association(_wh(spark, root))
+
+
+def factor_effects_within_zips(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.factor_effects_within_zips(_wh(spark, root))
+
+
+def population_exposure_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.population_exposure_by_borough(_wh(spark, root))
+
+
+def neighborhood_burden(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.neighborhood_burden(_wh(spark, root))
+
+
+def level_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.level_revisions(_wh(spark, root))
+
+
+def conform_place_names(spark: SparkSession, root: str) -> DataFrame:
+    return quality.conform_place_names(_wh(spark, root))
+
+
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.load_reconciliation(_wh(spark, root))
+
+
+def fact_by_unit_and_period(spark: SparkSession, root: str) -> DataFrame:
+    """The fact with mean levels, one row for each unit and period of measurement."""
+    return _wh(spark, root).fact_by()

@@ -1,10 +1,10 @@
 """Publishing the star schema and rebuilding the warehouse end to end.
 
-Every run writes into fresh folders named by a run id; only after all
-tables of the run are written and checked are the catalog tables pointed at
-them and the run recorded in the publish log.  A run that stops part way
-leaves the previously published tables untouched, and running again
-publishes once, so a rerun never shows partial or doubled output.
+Every run writes into fresh folders named by a run id.  Once all its tables
+are written and checked, one entry in the publish log commits them, and only
+then do the catalog names move, each in one step.  So a name can be read at any
+moment.  A run that stops before its commit changes nothing; if it stops later,
+the next run moves the names that are left before it does anything else.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.dates import parse_mdy
 from starmart.operators.keys import dense_row_ids
 from starmart.plans import staging
-from starmart.plans.fact import FACT_COLUMNS, FACT_KEY, validate_fact
+from starmart.plans.fact import FACT_COLUMNS, FACT_KEY, build_fact, validate_fact
 from starmart.plans.incremental import CommitLog
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.catalog import require_rows
@@ -74,16 +75,33 @@ class Run:
         return path
 
     def register(self, name: str, path: str) -> DataFrame:
-        """Point catalog table ``name`` at ``path``, replacing the previous table.
+        return point_name(self.spark, name, path)
 
-        Partition folders are added to the catalog too, so a year-partitioned
-        table reads its partitions and prunes them by year.
-        """
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, path=path, source="parquet")
-        if self.spark.sql(f"DESCRIBE TABLE {name}").filter("col_name = '# Partition Information'").count():
-            self.spark.catalog.recoverPartitions(name)
-        return self.spark.table(name)
+
+def point_name(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Let catalog name ``name`` show the Parquet folder ``path``, in one step.
+
+    The name is a view, since the catalog can replace a view's text atomically but
+    must drop a table before it creates the next.  Filters and column selections
+    pass through it into the scan, those on partition columns too.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType not in ("VIEW", "TEMPORARY"):
+        spark.sql(f"DROP TABLE {name}")  # a table of that name from elsewhere
+    folder = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
+    return spark.table(name)
+
+
+def publish_log(spark: SparkSession, root: str) -> CommitLog:
+    return CommitLog(spark, f"{root.rstrip('/')}/_published")
+
+
+def show_committed(spark: SparkSession, root: str) -> None:
+    """Point the star's catalog names at the last committed tables, as far as there are any."""
+    log = publish_log(spark, root)
+    for name in STAR_TABLES:
+        if path := log.latest(name):
+            point_name(spark, name, path)
 
 
 def numbered_fact(fact: DataFrame) -> DataFrame:
@@ -106,6 +124,7 @@ def publish_star(wh: Warehouse, root: str, run: Run | None = None) -> DataFrame:
     a rule or a written table is empty."""
     spark = wh.spark
     run = run or Run(spark, root)
+    show_committed(spark, run.root)
     # Numbering checkpoints the fact, so the checks below and the writes read
     # that materialised copy instead of computing the fact again.
     fact = numbered_fact(wh.fact)
@@ -122,11 +141,10 @@ def publish_star(wh: Warehouse, root: str, run: Run | None = None) -> DataFrame:
         raise EmptyTableError(f"written tables are empty, nothing was published: {empty}")
     stored = spark.read.parquet(paths["air_quality_fact"]).select(*PUBLISHED_FACT_COLUMNS)
     write_csv(stored, run.path("exports", "air_quality_fact_csv"))
-    for name, path in paths.items():
-        run.register(name, path)
-    FactByYear(spark, run.root).write(spark.read.parquet(paths["air_quality_fact"]).select(*FACT_COLUMNS), full=True)
-    log = CommitLog(spark, f"{run.root}/_published")
+    FactByYear(spark, run.root).write(stored.select(*FACT_COLUMNS), full=True)
+    log = publish_log(spark, run.root)
     log.commit(log.next_seq(), {**paths, "air_quality_fact_csv": run.path("exports", "air_quality_fact_csv")})
+    show_committed(spark, run.root)
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
 
@@ -226,22 +244,27 @@ def refresh_fact_years(wh: Warehouse, root: str, new_rows: DataFrame) -> DataFra
     Returns the published fact.
     """
     spark = wh.spark
+    show_committed(spark, root)
     published_dims = {"location_dim": spark.table("location_dim"), "air_quality_dim": spark.table("air_quality_dim")}
     if not (_same_rows(published_dims["location_dim"], wh.location_dim)
             and _same_rows(published_dims["air_quality_dim"], wh.indicator_dim)):
         publish_star(wh, root)
         return published_fact(spark)
-    touched = (staging.distinct_measurements(new_rows, ["start_date"])
-               .filter(F.col("year").isNotNull()).select(F.col("year").cast("int").alias("year")).distinct())
-    rows = wh.fact.join(touched, "year", "left_semi")
-    check_fact(wh, wh.fact)
+    touched = new_rows.select(F.year(parse_mdy("start_date")).alias("year")).filter("year IS NOT NULL").distinct()
+    years = [r.year for r in touched.collect()]  # calendar years, so a few dozen at most
+    rows = build_fact(wh.staged_air_quality.filter(F.col("year").isin(years)), wh.location_dim, wh.indicator_dim,
+                      wh.tree_counts, wh.station_counts, wh.population).checkpoint()
+    check_fact(wh, rows)
     store = FactByYear(spark, root)
     store.write(rows, full=False)
     base = store.read()
     run = Run(spark, root)
     path = run.write(numbered_fact(base), "star", "air_quality_fact", partition_by=("year",))
-    write_csv(spark.read.parquet(path).select(*PUBLISHED_FACT_COLUMNS), run.path("exports", "air_quality_fact_csv"))
-    run.register("air_quality_fact", path)
+    export = run.path("exports", "air_quality_fact_csv")
+    write_csv(spark.read.parquet(path).select(*PUBLISHED_FACT_COLUMNS), export)
+    log = publish_log(spark, root)
+    log.commit(log.next_seq(), {"air_quality_fact": path, "air_quality_fact_csv": export})
+    show_committed(spark, root)
     return published_fact(spark)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.dates import utc_date
+from starmart.functions.values import exact_sum
 from starmart.plans import staging
 from starmart.plans.dimensions import WAREHOUSE_YEARS
 from starmart.plans.warehouse import Warehouse
@@ -132,3 +133,50 @@ def indicator_units(wh: Warehouse) -> DataFrame:
     return per_unit.join(units, "name").select(
         "name", "measure", "measure_info", "rows", "first_year", "last_year",
         (F.col("_units") > 1).alias("mixed"))
+
+
+def conform_place_names(wh: Warehouse) -> DataFrame:
+    """The neighborhood of each neighborhood-level measurement, by name or else by place code.
+
+    A code stands for the known name that most of its measurements carry (ties:
+    the first in binary order).  A known name is never replaced.
+    """
+    m = staging.distinct_measurements(wh.raw.air_quality, ["geo_type_name", "geo_join_id", "geo_place_name"])
+    m = m.filter(F.col("geo_type_name").isNull() | (F.col("geo_type_name") == "Neighborhood"))
+    known = _known_neighborhoods(wh).select(F.col("neighborhood").alias("geo_place_name"), F.lit(True).alias("_known"))
+    uses = m.groupBy("geo_join_id", "geo_place_name").agg(F.count(F.lit(1)).alias("_n")).join(known, "geo_place_name")
+    codes = uses.groupBy("geo_join_id").agg(
+        F.min_by("geo_place_name", F.struct(-F.col("_n"), "geo_place_name")).alias("_by_code"))
+    named = m.join(known, "geo_place_name", "left").join(codes, "geo_join_id", "left")
+    return named.select(
+        "unique_id", "geo_join_id", "geo_place_name",
+        F.when(F.col("_known"), F.col("geo_place_name")).otherwise(F.col("_by_code")).alias("neighborhood"),
+        F.when(F.col("_known"), "name").when(F.col("_by_code").isNotNull(), "code").otherwise("none").alias("matched_by"))
+
+
+def load_reconciliation(wh: Warehouse, years: tuple[int, int] = WAREHOUSE_YEARS) -> DataFrame:
+    """Where the measurements of each indicator ended up: in the fact, or lost at which step.
+
+    Measurements are counted per indicator, place and year first, so that the
+    joins which tell their outcome move small tables.
+    """
+    m = staging.distinct_measurements(wh.raw.air_quality,
+                                      ["name", "geo_type_name", "geo_place_name", "start_date", "data_value"])
+    groups = m.groupBy("name", "geo_type_name", "geo_place_name", "year").agg(
+        F.count(F.lit(1)).alias("_n"), exact_sum("data_value").alias("_sum"))
+    known = _known_neighborhoods(wh).select(F.col("neighborhood").alias("geo_place_name"), F.lit(True).alias("_known"))
+    loaded = (wh.fact.select("location_id", "air_quality_id", "year")
+              .join(wh.location_dim.select("location_id", F.col("neighborhood").alias("geo_place_name")), "location_id")
+              .join(wh.indicator_dim.select("air_quality_id", F.col("air_quality_name").alias("name")), "air_quality_id")
+              .select("name", "geo_place_name", "year").distinct().withColumn("_loaded", F.lit(True)))
+    kind = F.col("geo_type_name")
+    outcome = (F.when(F.col("year").isNull(), "bad_date")
+               .when(kind == "Borough", "borough_level")
+               .when(F.col("_known").isNull() & (kind.isNull() | (kind == "Neighborhood")), "unknown_place")
+               .when(F.col("_known").isNull(), "other_area")
+               .when(~F.col("year").between(*years), "outside_years")
+               .when(F.col("_loaded").isNull(), "missing_counts")
+               .otherwise("loaded"))
+    told = groups.join(known, "geo_place_name", "left").join(loaded, ["name", "geo_place_name", "year"], "left")
+    return told.groupBy("name", outcome.alias("outcome")).agg(
+        F.sum("_n").cast("long").alias("measurements"), exact_sum("_sum").alias("value_sum"))

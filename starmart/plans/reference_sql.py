@@ -531,3 +531,80 @@ PUBLISH_KPIS = "\nUNION ALL\n".join([
 ])
 
 BY_QUERY["publish_kpis"] = PUBLISH_KPIS
+
+CONFORM_PLACE_NAMES = _with(_MEASUREMENTS, _LOCATION) + """,
+taken AS (
+  SELECT unique_id, geo_join_id, geo_place_name,
+         geo_place_name IN (SELECT neighborhood FROM loc WHERE neighborhood IS NOT NULL) AS known
+  FROM m_raw WHERE geo_type_name IS NULL OR geo_type_name = 'Neighborhood'),
+codes AS (
+  SELECT geo_join_id, geo_place_name AS stands_for FROM taken WHERE known
+  GROUP BY geo_join_id, geo_place_name
+  QUALIFY row_number() OVER (PARTITION BY geo_join_id ORDER BY count(*) DESC, geo_place_name) = 1)
+SELECT unique_id, geo_join_id, geo_place_name, CASE WHEN known THEN geo_place_name ELSE stands_for END AS neighborhood,
+       CASE WHEN known THEN 'name' WHEN stands_for IS NOT NULL THEN 'code' ELSE 'none' END AS matched_by
+FROM taken LEFT JOIN codes USING (geo_join_id)"""
+
+FACT_BY_UNIT_AND_PERIOD = _with(_WAREHOUSE) + """,
+split AS (
+  SELECT CAST(year(d) AS INTEGER) AS year, m.name, m.geo_place_name, measure, measure_info, time_period, avg(v) AS level
+  FROM m JOIN m_raw USING (unique_id)
+  WHERE d IS NOT NULL AND m.geo_type_name IS DISTINCT FROM 'Borough' GROUP BY ALL HAVING count(v) > 0)
+SELECT l.location_id, s.year, i.air_quality_id, s.measure, s.measure_info, s.time_period, s.level AS pollution_level,
+       t.tree_count, c.train_count, CAST(p.population AS BIGINT) AS population_count
+FROM split s
+JOIN loc l ON s.geo_place_name = l.neighborhood
+JOIN ind i ON i.air_quality_name = s.name
+JOIN tc t ON t.zip = l.zip AND t.year = s.year
+JOIN sc c ON c.zip = l.zip
+JOIN pop p ON p.zip = l.zip AND p.year = s.year AND p.population IS NOT NULL"""
+
+LEVEL_REVISIONS = _with(_MEASUREMENTS) + """,
+used AS (
+  SELECT CAST(year(d) AS INTEGER) AS year, name, geo_place_name, CAST(year(published_at) AS INTEGER) AS published_year, v
+  FROM m WHERE d IS NOT NULL AND geo_type_name IS DISTINCT FROM 'Borough'),
+marks AS (SELECT DISTINCT year, name, geo_place_name, published_year FROM used)
+SELECT k.year, k.name, k.geo_place_name, k.published_year,
+       COALESCE(sum(u.v) FILTER (WHERE u.published_year = k.published_year), 0) AS added_value,
+       COALESCE(sum(u.v), 0) AS data_value, CAST(count(*) AS BIGINT) AS measurements
+FROM marks k JOIN used u ON u.year = k.year AND u.name = k.name AND u.geo_place_name = k.geo_place_name
+  AND u.published_year <= k.published_year
+GROUP BY ALL"""
+
+LOAD_RECONCILIATION = _with(_WAREHOUSE) + """,
+told AS (
+  SELECT name, v, CASE
+    WHEN d IS NULL THEN 'bad_date'
+    WHEN geo_type_name = 'Borough' THEN 'borough_level'
+    WHEN NOT EXISTS (SELECT 1 FROM loc WHERE loc.neighborhood = m.geo_place_name)
+      THEN CASE WHEN COALESCE(geo_type_name, 'Neighborhood') = 'Neighborhood' THEN 'unknown_place' ELSE 'other_area' END
+    WHEN year(d) NOT BETWEEN 2010 AND 2018 THEN 'outside_years'
+    WHEN (m.name, m.geo_place_name, year(d)) NOT IN (
+      SELECT (i.air_quality_name, l.neighborhood, f.year)
+      FROM fact f JOIN loc l USING (location_id) JOIN ind i USING (air_quality_id)) THEN 'missing_counts'
+    ELSE 'loaded' END AS outcome
+  FROM m)
+SELECT name, outcome, CAST(count(*) AS BIGINT) AS measurements, sum(v) AS value_sum FROM told GROUP BY ALL"""
+
+NEIGHBORHOOD_BURDEN = _with(_STAGED, _LOCATION, _LEVELS) + """,
+rounded AS (SELECT neighborhood, name, year, round(level, 6) AS level FROM levels),
+standings AS (
+  SELECT a.neighborhood, a.name, a.year,
+         avg(CASE WHEN b.level < a.level THEN 1.0 WHEN b.level = a.level THEN 0.5 ELSE 0.0 END) AS standing
+  FROM rounded a JOIN rounded b ON a.name = b.name AND a.year = b.year AND a.neighborhood <> b.neighborhood GROUP BY ALL)
+SELECT neighborhood, year, avg(standing) AS burden, CAST(count(*) AS BIGINT) AS indicators FROM standings GROUP BY ALL"""
+
+POPULATION_EXPOSURE_BY_BOROUGH = _with(_STAGED, _LOCATION, _POPULATION) + """
+SELECT l.borough, s.year, s.name, sum(s.data_value * p.population) / sum(p.population) AS exposure,
+       CAST(sum(p.population) AS BIGINT) AS population, CAST(count(*) AS BIGINT) AS zips
+FROM staged s JOIN loc l ON s.geo_place_name = l.neighborhood
+JOIN pop p ON p.zip = l.zip AND p.year = s.year AND p.population > 0 GROUP BY ALL"""
+
+BY_QUERY |= {
+    "conform_place_names": CONFORM_PLACE_NAMES,
+    "fact_by_unit_and_period": FACT_BY_UNIT_AND_PERIOD,
+    "level_revisions": LEVEL_REVISIONS,
+    "load_reconciliation": LOAD_RECONCILIATION,
+    "neighborhood_burden": NEIGHBORHOOD_BURDEN,
+    "population_exposure_by_borough": POPULATION_EXPOSURE_BY_BOROUGH,
+}

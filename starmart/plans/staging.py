@@ -9,9 +9,9 @@ never travels whole through the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_mdy, parse_padded_mdy
@@ -65,6 +65,16 @@ def rejected_measurements(measurements: DataFrame) -> DataFrame:
     )
 
 
+def total(value: str) -> Column:
+    """The sum of a group's usable values, exact (see ``exact_sum``); 0.0 if there are none."""
+    return F.coalesce(exact_sum(value), F.lit(0.0))
+
+
+def mean(value: str) -> Column:
+    """The mean of a group's usable values; NULL if there are none."""
+    return F.try_divide(exact_sum(value), F.count(value))
+
+
 def yearly_totals(measurements: DataFrame) -> DataFrame:
     """Yearly total per (year, name, place) without borough-level rows.
 
@@ -74,29 +84,37 @@ def yearly_totals(measurements: DataFrame) -> DataFrame:
     """
     usable = filter_not_equal(measurements.filter(F.col("year").isNotNull()), "geo_type_name", "Borough")
     return usable.groupBy(F.col("year").cast("int").alias("year"), "name", "geo_place_name").agg(
-        F.coalesce(exact_sum("data_value"), F.lit(0.0)).alias("data_value")
-    )
+        total("data_value").alias("data_value"))
 
 
-def staged_totals(air_quality: DataFrame) -> DataFrame:
-    """Yearly totals straight from the raw export, with the same rules as
-    ``yearly_totals`` over ``distinct_measurements``.
+def usable_measurements(air_quality: DataFrame, extra: Sequence[str | Column] = ()) -> DataFrame:
+    """Distinct measurements that count towards yearly figures: (unique_id,
+    year, name, geo_place_name, data_value) and the ``extra`` columns.
 
     Copies are exact, so the borough filter, the date parsing and NaN
     handling can run before the copy-removing distinct.  The shuffle behind
     the distinct then carries (unique_id, year, name, place, value): an
     integer year instead of the date text, and no geography type.
     """
-    rows = filter_not_equal(
-        air_quality.select("unique_id", "name", "geo_type_name", "geo_place_name", "start_date", "data_value"),
-        "geo_type_name", "Borough")
-    typed = rows.select(
+    rows = filter_not_equal(air_quality, "geo_type_name", "Borough").select(
         "unique_id", F.year(parse_mdy("start_date")).cast("int").alias("year"), "name", "geo_place_name",
-        nan_to_null("data_value").alias("data_value"),
-    ).filter(F.col("year").isNotNull())
-    distinct = distinct_by_copy_key(typed, "unique_id")
-    return distinct.groupBy("year", "name", "geo_place_name").agg(
-        F.coalesce(exact_sum("data_value"), F.lit(0.0)).alias("data_value"))
+        nan_to_null("data_value").alias("data_value"), *extra,
+    )
+    return distinct_by_copy_key(rows.filter(F.col("year").isNotNull()), "unique_id")
+
+
+def staged_totals(air_quality: DataFrame, aggregate: Callable[[str], Column] = total,
+                  extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Yearly figures straight from the raw export, with the same rules as
+    ``yearly_totals`` over ``distinct_measurements``.
+
+    ``aggregate`` turns a group's values into its figure, and ``extra_keys``
+    are export columns that split the groups further, such as the unit.
+    Groups whose figure is NULL have no row.
+    """
+    rows = usable_measurements(air_quality, extra_keys)
+    figures = rows.groupBy("year", "name", "geo_place_name", *extra_keys).agg(aggregate("data_value").alias("data_value"))
+    return figures if aggregate is total else figures.filter(F.col("data_value").isNotNull())
 
 
 def recent_trees(tree_census: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ reuses identical shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starmart.plans import dimensions, fact, staging
 from starmart.sources.tables import RawTables
@@ -94,6 +95,14 @@ class Warehouse:
         return fact.build_fact(self.staged_air_quality, self.location_dim, self.indicator_dim,
                                self.tree_counts, self.station_counts, self.population)
 
+    def fact_by(self, aggregate: Callable[[str], Column] = staging.mean,
+                extra_keys: Sequence[str] = ("measure", "measure_info", "time_period")) -> DataFrame:
+        """The fact with another yearly figure than the sum, and ``extra_keys``
+        of the export in its grain, so that units and seasons stay apart."""
+        levels = staging.staged_totals(self.raw.air_quality, aggregate, extra_keys)
+        return fact.build_fact(levels, self.location_dim, self.indicator_dim, self.tree_counts,
+                               self.station_counts, self.population, extra_keys=extra_keys)
+
     @cached_property
     def fact_keep_unmatched(self) -> DataFrame:
         return fact.build_fact(self.staged_air_quality, self.location_dim, self.indicator_dim,

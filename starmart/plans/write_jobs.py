@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.plans import publish, staging
 from starmart.plans.warehouse import Warehouse
 from starmart.session import warehouse_root
+from starmart.sources.exports import ExportTables
 
 INGESTED_MEASUREMENT_COLUMNS = (
     "unique_id", "indicator_id", "name", "geo_type_name", "geo_place_name",
@@ -79,6 +80,11 @@ def rebuild_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return publish.rebuild_warehouse(Warehouse(spark, root), warehouse_root(spark))
 
 
+def rebuild_from_exports(spark: SparkSession, exports: str, root: str) -> DataFrame:
+    """The whole load from the CSV exports below ``exports``; stations and geocoder
+    replies come from ``root``.  Returns the published fact."""
+    return publish.rebuild_warehouse(Warehouse(spark, root, ExportTables(spark, exports, root)), warehouse_root(spark))
+
 
 def publish_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Refresh every KPI table from one staging pass; return the audit rows."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from starmart.plans import jobs, publish
 from starmart.plans.warehouse import Warehouse
 from tests.conftest import data_dir
@@ -33,15 +35,37 @@ def test_stopped_publish_keeps_previous_tables_and_rerun_publishes_once(spark):
     before = sorted(tuple(r) for r in publish.published_fact(spark).collect())
     broken = Warehouse(spark, root)
     broken.fact = broken.fact.unionByName(broken.fact.limit(1))
-    try:
+    with pytest.raises(publish.FactCheckError):
         publish.publish_star(broken, wh_root)
-    except publish.FactCheckError:
-        pass
     assert sorted(tuple(r) for r in publish.published_fact(spark).collect()) == before
     publish.rebuild_warehouse(Warehouse(spark, root), wh_root)
     assert sorted(tuple(r) for r in publish.published_fact(spark).collect()) == before
 
 
+@pytest.mark.parametrize("step", range(4))
+def test_a_stop_while_names_move_leaves_a_readable_fact_that_the_next_run_completes(spark, monkeypatch, step):
+    wh, root = Warehouse(spark, data_dir("sf0.001")), tempfile.mkdtemp(prefix="warehouse-", dir="/tmp")
+    publish.publish_star(wh, root)
+    whole = sorted(map(tuple, publish.published_fact(spark).collect()))
+    smaller = Warehouse(spark, data_dir("sf0.001"))
+    smaller.fact = wh.fact.filter("year < 2014")
+    point, moved = publish.point_name, []
+
+    def stopping(spark, name, path):
+        if len(moved) == 4 + step:  # the first four confirm the tables before
+            raise KeyboardInterrupt
+        moved.append(name)
+        return point(spark, name, path)
+
+    monkeypatch.setattr(publish, "point_name", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        publish.publish_star(smaller, root)
+    monkeypatch.undo()
+    assert sorted(map(tuple, publish.published_fact(spark).collect())) == whole
+    publish.show_committed(spark, root)
+    assert {r[2] for r in publish.published_fact(spark).collect()} == {y for y in {r[2] for r in whole} if y < 2014}
+
+
 def test_fact_is_identical_under_any_partitioning(spark):
     root = data_dir("odd")
     results = []
