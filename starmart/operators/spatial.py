@@ -78,6 +78,10 @@ def _on_sphere(lat: Column, lon: Column) -> tuple[Column, Column]:
     return folded, F.when((F.abs(lat) > 90) & (F.cos(F.radians(lat)) < 0), lon + 180).otherwise(lon)
 
 
+#: How far the search widens at each step, and how many steps it takes to the full radius.
+WIDENING, STEPS = 4.0, 4
+
+
 def nearest_within(points: DataFrame, candidates: DataFrame, *, point_id: str, point_lat: str,
                    point_lon: str, cand_id: str, cand_lat: str, cand_lon: str,
                    radius_m: float, carry: list[str] | None = None,
@@ -88,41 +92,47 @@ def nearest_within(points: DataFrame, candidates: DataFrame, *, point_id: str, p
     when none is in range or a coordinate is NULL), ``distance_m`` and the
     ``carry`` columns of the chosen candidate.  Ties in distance go to the
     lower candidate id.
+
+    The search starts with a small radius, and only points that found nothing
+    go on to the next.  Whatever a step finds is the nearest, since it saw every
+    candidate that close.  So a point meets few candidates where they are dense.
+    Each step's finds, a row per point at most, are checkpointed.
     """
     carry = list(carry or [])
-    grid = _Grid(radius_m, earth_radius_m)
-    plat, plon = F.col(point_lat), F.col(point_lon)
-    probes = (
-        points.filter(plat.isNotNull() & plon.isNotNull())
-        .select(F.col(point_id).alias("_pid"), plat.alias("_plat"), plon.alias("_plon"),
-                F.explode(grid.probes(*_on_sphere(plat, plon))).alias("_probe"))
-        .select("_pid", "_plat", "_plon", F.col("_probe.band").alias("_band"),
-                F.col("_probe.cell").alias("_cell"))
-    )
     clat, clon = F.col(cand_lat), F.col(cand_lon)
-    grid_lat, grid_lon = _on_sphere(clat, clon)
-    band = grid.band(grid_lat)
     placed = (
         candidates.filter(clat.isNotNull() & clon.isNotNull())
-        .select(F.col(cand_id).alias("_cid"), clat.alias("_clat"), clon.alias("_clon"),
-                *[F.col(c).alias(f"_c_{c}") for c in carry],
-                band.alias("_band"), grid.cell(grid_lon, band).alias("_cell"))
-    )
-    dist = haversine_m(F.col("_plat"), F.col("_plon"), F.col("_clat"), F.col("_clon"), earth_radius_m)
-    in_range = (
-        probes.join(placed, ["_band", "_cell"])
-        .withColumn("_dist", dist)
-        .filter(F.col("_dist") <= F.lit(float(radius_m)))
+        .groupBy(clat.alias("_clat"), clon.alias("_clon"))  # at one spot, the lowest id wins any tie
+        .agg(F.min_by(F.struct(F.col(cand_id).alias("_cid"), *[F.col(c).alias(f"_c_{c}") for c in carry]),
+                      F.col(cand_id)).alias("_cand"))
     )
-    best = in_range.groupBy("_pid").agg(
-        F.min_by(
-            F.struct(F.col("_cid"), F.col("_dist"), *[F.col(f"_c_{c}") for c in carry]),
-            F.struct(F.col("_dist"), F.col("_cid")),
-        ).alias("_best")
-    )
-    chosen = best.select(
-        F.col("_pid"), F.col("_best._cid").alias(cand_id), F.col("_best._dist").alias("distance_m"),
-        *[F.col(f"_best._c_{c}").alias(c) for c in carry],
+    left = points.select(F.col(point_id).alias("_pid"), F.col(point_lat).alias("_plat"), F.col(point_lon).alias("_plon"))
+    left, found = left.filter(F.col("_plat").isNotNull() & F.col("_plon").isNotNull()), None
+    for step in reversed(range(STEPS)):
+        best = _nearest(left, placed, radius_m / WIDENING ** step, earth_radius_m)
+        if step:
+            best = best.checkpoint()
+            left = left.join(best, "_pid", "left_anti")
+        found = best if found is None else found.unionByName(best)
+    chosen = found.select(
+        F.col("_pid"), F.col("_best._cand._cid").alias(cand_id), F.col("_best._dist").alias("distance_m"),
+        *[F.col(f"_best._cand._c_{c}").alias(c) for c in carry],
     )
     ids = points.select(F.col(point_id).alias("_pid")).distinct()
     return ids.join(chosen, "_pid", "left").withColumnRenamed("_pid", point_id)
+
+
+def _nearest(points: DataFrame, placed: DataFrame, radius_m: float, earth_radius_m: float) -> DataFrame:
+    """(_pid, _best) of the points that have a candidate within ``radius_m``."""
+    grid = _Grid(radius_m, earth_radius_m)
+    probes = (
+        points.withColumn("_probe", F.explode(grid.probes(*_on_sphere(F.col("_plat"), F.col("_plon")))))
+        .select("_pid", "_plat", "_plon", F.col("_probe.band").alias("_band"), F.col("_probe.cell").alias("_cell"))
+    )
+    grid_lat, grid_lon = _on_sphere(F.col("_clat"), F.col("_clon"))
+    band = grid.band(grid_lat)
+    cells = placed.withColumn("_band", band).withColumn("_cell", grid.cell(grid_lon, band))
+    dist = haversine_m(F.col("_plat"), F.col("_plon"), F.col("_clat"), F.col("_clon"), earth_radius_m)
+    in_range = probes.join(cells, ["_band", "_cell"]).withColumn("_dist", dist).filter(F.col("_dist") <= F.lit(float(radius_m)))
+    return in_range.groupBy("_pid").agg(
+        F.min_by(F.struct("_cand", "_dist"), F.struct(F.col("_dist"), F.col("_cand._cid"))).alias("_best"))
