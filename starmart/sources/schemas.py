@@ -23,18 +23,13 @@ AIR_QUALITY = _struct(
     ("data_value", _D), ("message", _S), ("published_at", T.TimestampType()),
 )
 
-# The nine Yes/No damage answers of the recent census, in export order.
-TREE_DAMAGE_COLUMNS = (
-    "root_stone", "root_grate", "root_other", "trunk_wire", "trnk_light",
-    "trnk_other", "brch_light", "brch_shoe", "brch_other",
-)
-
 TREE_CENSUS = _struct(
     ("tree_id", _L), ("block_id", _L), ("created_at", _S), ("tree_dbh", _I),
     ("stump_diam", _I), ("curb_loc", _S), ("status", _S), ("health", _S),
     ("spc_latin", _S), ("spc_common", _S), ("steward", _S), ("guards", _S),
     ("sidewalk", _S), ("user_type", _S), ("problems", _S),
-    *[(name, _S) for name in TREE_DAMAGE_COLUMNS],
+    ("root_stone", _S), ("root_grate", _S), ("root_other", _S), ("trunk_wire", _S), ("trnk_light", _S),
+    ("trnk_other", _S), ("brch_light", _S), ("brch_shoe", _S), ("brch_other", _S),
     ("address", _S), ("zipcode", _L), ("zip_city", _S), ("borough", _S),
     ("nta", _S), ("nta_name", _S), ("latitude", _D), ("longitude", _D),
 )
