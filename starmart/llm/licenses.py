@@ -1,14 +1,15 @@
 """Licence notices in texts, by the Dice coefficient over word bigrams.
 
-Lines and paragraphs are normalized (lower case, words only) and compared with licence
-templates.  The number of bigrams alone bounds the coefficient, so a passage is compared
-only with templates of about its size.
+A text becomes a row of lower-case words, and every licence template looks for the windows
+that are most like it, so a notice may share its line with other text, be wrapped, or stand
+in a comment.  Licences of one family differ in few words, so these have to agree too.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from bisect import bisect_left, bisect_right
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,13 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 }
+
+#: Words that tell licences apart.  A notice has the same ones as its template, and the same digits.
+TELLING = frozenset(
+    "mit isc unlicense apache mozilla mpl bsd cc0 gnu gpl lgpl agpl gplv1 gplv2 gplv3 lgplv2 lgplv3 agplv3 lesser library affero "
+    "cc sa nc nd attribution sharealike alike noncommercial commercial noderivatives noderivs derivative derivatives".split())
+_TELLING_DIGIT = re.compile(r"v?\d")
+
 THRESHOLD = 0.8
 _WORD = re.compile(r"\w+")
 FOUND = pa.list_(pa.struct([("license", pa.string()), ("line", pa.int32()), ("dice", pa.float64())]))
@@ -57,43 +65,105 @@ def bigrams(text: str) -> frozenset[tuple[str, str]]:
     return frozenset(zip(words, words[1:]))
 
 
+def telling(words: list[str]) -> set[str]:
+    return {w for w in words if w in TELLING or _TELLING_DIGIT.fullmatch(w)}
+
+
+class Template(NamedTuple):
+    license: str
+    grams: frozenset[tuple[str, str]]
+    first: tuple[str, ...]
+    length: int
+    telling: set[str]
+
+    def agrees(self, words: list[str], start: int, end: int) -> bool:
+        """Whether the words from ``start`` to before ``end`` may be this licence and no relative of it."""
+        return telling(words[start:end]) == self.telling
+
+
+class Match(NamedTuple):
+    gain: int
+    dice: float
+    license: str
+    start: int
+    end: int
+
+
 class LicenseMatcher:
-    """Compares passages with templates; a match needs a coefficient of ``threshold`` or more."""
+    """Compares texts with templates; a match needs a coefficient of ``threshold`` or more."""
 
     def __init__(self, templates: dict[str, tuple[str, ...]] = TEMPLATES, threshold: float = THRESHOLD):
-        known = [(name, bigrams(t)) for name, texts in templates.items() for t in texts]
         self.threshold = threshold
-        self.by_size = defaultdict(list)
-        for name, grams in known:
-            # 2 min(a, b) / (a + b) >= t bounds either size by the other.
-            least, most = len(grams) * threshold / (2 - threshold), len(grams) * (2 - threshold) / threshold
-            for size in range(max(1, int(least)), int(most) + 2):
-                if least <= size <= most:
-                    self.by_size[size].append((name, grams))
+        self.templates = []
+        for name, text in [(name, t) for name, own in templates.items() for t in own]:
+            words = _WORD.findall(text.lower())
+            self.templates.append(Template(name, bigrams(text), tuple(words[:2]), len(words), telling(words)))
+        self.known = frozenset().union(*(t.grams for t in self.templates))
 
     def match(self, passage: str) -> tuple[str, float] | None:
-        """The most similar template's licence and its coefficient; ties go to the first name."""
-        grams = bigrams(passage)
-        scored = [(-2 * len(grams & own) / (len(grams) + len(own)), name) for name, own in self.by_size.get(len(grams), ())]
+        """The licence most like the whole passage and its coefficient; ties go to the first name."""
+        words, grams = _WORD.findall(passage.lower()), bigrams(passage)
+        scored = [(-2 * len(grams & t.grams) / (len(grams) + len(t.grams)), t.license) for t in self.templates
+                  if grams and t.agrees(words, 0, len(words))]
         best = min(scored, default=(0.0, ""))
-        return (best[1], -best[0]) if scored and -best[0] >= self.threshold else None
+        return (best[1], -best[0]) if -best[0] >= self.threshold else None
 
     def scan(self, text: str | None) -> list[dict]:
-        """Matches of a text's lines and of its paragraphs of several lines.
+        """All notices and licences in a text; ``line`` counts from 0 and is where one starts.
 
-        ``line`` counts from 0 and is a paragraph's first.  A paragraph is tried as a whole
-        if none of its lines matches by itself.
+        Where windows overlap, the one with the most bigrams in common counts, less those that differ.
+        """
+        words, ends = [], []
+        for line in (text or "").lower().split("\n"):
+            words += _WORD.findall(line)
+            ends.append(len(words))
+        grams = list(zip(words, words[1:]))
+        present = self.known.intersection(grams)
+        # 2 c / (a + b) >= t and b >= c give the least number c of common bigrams.
+        share = self.threshold / (2 - self.threshold)
+        matches = [m for t in self.templates if len(present) >= share * len(t.grams)
+                   and len(present & t.grams) >= share * len(t.grams) - 1e-9 for m in self._windows(t, words, grams)]
+        found = []
+        taken = bytearray(len(words))
+        for m in sorted(matches, key=lambda m: (-m.gain, m.license, m.start)):
+            if not any(taken[m.start:m.end]):
+                taken[m.start:m.end] = b"\1" * (m.end - m.start)
+                found.append(m)
+        return [{"license": m.license, "line": bisect_right(ends, m.start), "dice": m.dice} for m in sorted(found, key=lambda m: m.start)]
+
+    def _windows(self, template: Template, words: list[str], grams: list[tuple[str, str]]) -> list[Match]:
+        """The best window from each place where one may start.
+
+        The best windows start and end with a run of the template's bigrams; a second copy may continue a run.
         """
-        found, paragraph = [], []
-        for number, line in enumerate([*(text or "").split("\n"), ""]):
-            if line.strip():
-                paragraph.append((number, line))
-            elif paragraph:
-                matches = [(n, self.match(x)) for n, x in paragraph]
-                if len(paragraph) > 1 and not any(m for _, m in matches):
-                    matches = [(paragraph[0][0], self.match("\n".join(x for _, x in paragraph)))]
-                found += [{"license": m[0], "line": n, "dice": m[1]} for n, m in matches if m]
-                paragraph = []
+        own, size, t = template.grams, len(template.grams), self.threshold
+        hits = [i for i, g in enumerate(grams) if g in own]
+        runs = [i for k, i in enumerate(hits) if not k or hits[k - 1] != i - 1 or grams[i] == template.first]
+        reach, found = int(template.length * (2 - t) / t) + 1, []
+        for start in runs:
+            if found and found[-1].dice == 1 and start < found[-1].end - 1:
+                continue
+            if bisect_left(hits, start + reach) - bisect_left(hits, start) < t / (2 - t) * size - 1e-9:
+                continue
+            common, others, best = set(), set(), None
+            for i in range(start, min(len(grams), start + reach)):
+                gram = grams[i]
+                if gram in own:
+                    common.add(gram)
+                    c, b = len(common), len(common) + len(others)
+                    dice = 2 * c / (size + b)
+                    if dice >= t and (best is None or dice > best.dice) and (
+                            i + 1 == len(grams) or grams[i + 1] not in own or c == size) and template.agrees(words, start, i + 2):
+                        best = Match(3 * c - size - b, dice, template.license, start, i + 2)
+                    if c == size:
+                        break
+                else:
+                    others.add(gram)
+                    # Words that lower the coefficient so far are better left out.
+                    if (2 - t) * len(common) < t * len(others):
+                        break
+            if best:
+                found.append(best)
         return found
 
 
