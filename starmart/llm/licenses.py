@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from importlib import resources
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Notices and headers as their licences recommend them, by SPDX name.
-TEMPLATES = {
+#: Notices and headers as their licences recommend them.
+HEADERS = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -26,40 +27,110 @@ TEMPLATES = {
         "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ),
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
-    "BSD-3-Clause": (
-        "Licensed under the BSD 3-Clause License.",
+    "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met:",
     ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+    "CC0-1.0": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "Creative Commons CC0 1.0 Universal",
+    ),
+    "AGPL-3.0": (
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation, Inc.",
+    ),
 }
 
+#: How notices name a licence.
+NAMES = {
+    "MIT": ("MIT License",),
+    "ISC": ("ISC License",),
+    "Unlicense": ("Unlicense",),
+    "Apache-1.1": ("Apache License, Version 1.1", "Apache License 1.1"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "MPL-1.1": ("Mozilla Public License, version 1.1", "Mozilla Public License 1.1", "MPL 1.1"),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "BSD": ("BSD License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal License"),
+}
+GNU = {"GPL": ("General", ("1", "2", "3")), "LGPL": ("Lesser General", ("2.1", "3")), "AGPL": ("Affero General", ("3",)),
+       "LGPL ": ("Library General", ("2",))}
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+#: How older Creative Commons licences spell the same words.
+OLDER = (("NoDerivatives", "NoDerivs"), ("NoDerivatives", "No Derivative Works"), ("ShareAlike", "Share Alike"))
+
 #: Words that tell licences apart.  A notice has the same ones as its template, and the same digits.
 TELLING = frozenset(
     "mit isc unlicense apache mozilla mpl bsd cc0 gnu gpl lgpl agpl gplv1 gplv2 gplv3 lgplv2 lgplv3 agplv3 lesser library affero "
     "cc sa nc nd attribution sharealike alike noncommercial commercial noderivatives noderivs derivative derivatives".split())
 _TELLING_DIGIT = re.compile(r"v?\d")
 
+#: Words that a licence's full text must have, and words of close relatives that it must not have.
+TEXT_WORDS = {
+    "BSD-2-Clause": ("", "endorse advertising"),
+    "BSD-3-Clause": ("endorse", "advertising"),
+    "BSD-4-Clause": ("endorse advertising", ""),
+    "CC-BY-SA-4.0": ("sharealike", "noncommercial noderivatives"),
+    "GPL-3.0": ("", "remotely"),
+    "ISC": ("appear", ""),
+}
 THRESHOLD = 0.8
 _WORD = re.compile(r"\w+")
 FOUND = pa.list_(pa.struct([("license", pa.string()), ("line", pa.int32()), ("dice", pa.float64())]))
 
 
+def notices() -> dict[str, tuple[str, ...]]:
+    """``HEADERS`` and the usual sentences around each licence's names."""
+    known = {name: list(texts) for name, texts in HEADERS.items()}
+
+    def add(name: str, ways: tuple[str, ...], *others: str) -> None:
+        known.setdefault(name, []).extend(
+            [f"{start} {way}" for way in ways for start in ("Licensed under the", "Released under the", "under the terms of the")]
+            + [f"SPDX-License-Identifier: {name}", *others])
+
+    for name, ways in NAMES.items():
+        add(name, ways)
+    for short, (kind, versions) in GNU.items():
+        short, full = short.strip(), f"GNU {kind} Public License"
+        free = lambda which: (f"you can redistribute it and/or modify it under the terms of the {full} as published by the "
+                              f"Free Software Foundation{which}")
+        add(short, (full, short, f"GNU {short}"), free(""))
+        for v in versions:
+            name = f"{short}-{v if '.' in v else v + '.0'}"
+            add(name, (f"{full}, version {v}", f"{full} v{v}", f"{short} version {v}", f"{short} {v}", f"{short} v{v}", f"{short}v{v}",
+                       f"{short}-{v}.0"),
+                f"This work is licensed under the {full}, version {v}.",
+                free(f", either version {v} of the License, or (at your option) any later version."),
+                free(f"; version {v} of the License."))
+    for short, kind in CREATIVE_COMMONS.items():
+        for v, place in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+            add(f"CC-{short}-{v}", (), f"Licensed under CC {short} {v}.", f"Licensed under the CC {short} {v} license.",
+                *(text for spelled in (kind, *(kind.replace(*pair) for pair in OLDER)) for text in (
+                    f"This work is licensed under a Creative Commons {spelled} {v} {place} License.",
+                    f"Creative Commons {spelled} {v} {place} Public License")))
+    return {name: tuple(dict.fromkeys(texts)) for name, texts in known.items()}
+
+
+#: Notices by SPDX name.  GPL, LGPL, AGPL and BSD without a number stand for those that don't say which version.
+TEMPLATES = notices()
+
+
+def full_texts() -> dict[str, str]:
+    """The whole licences in the folder ``license_texts``, by SPDX name."""
+    folder = resources.files(__package__) / "license_texts"
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in folder.iterdir() if f.name.endswith(".txt")}
+
+
 def bigrams(text: str) -> frozenset[tuple[str, str]]:
     words = _WORD.findall(text.lower())
     return frozenset(zip(words, words[1:]))
@@ -74,11 +145,19 @@ class Template(NamedTuple):
     grams: frozenset[tuple[str, str]]
     first: tuple[str, ...]
     length: int
-    telling: set[str]
+    #: The telling words of a notice; None for a full text, which has ``needed`` and ``barred`` words.
+    telling: set[str] | None
+    needed: frozenset[str] = frozenset()
+    barred: frozenset[str] = frozenset()
 
     def agrees(self, words: list[str], start: int, end: int) -> bool:
         """Whether the words from ``start`` to before ``end`` may be this licence and no relative of it."""
-        return telling(words[start:end]) == self.telling
+        if self.telling is not None:
+            return telling(words[start:end]) == self.telling
+        # What a relative has besides may stand just outside the part that is alike.
+        missing = max(0, self.length - (end - start))
+        around = set(words[max(0, start - missing):end + missing])
+        return self.needed <= around and not self.barred & around
 
 
 class Match(NamedTuple):
@@ -92,12 +171,17 @@ class Match(NamedTuple):
 class LicenseMatcher:
     """Compares texts with templates; a match needs a coefficient of ``threshold`` or more."""
 
-    def __init__(self, templates: dict[str, tuple[str, ...]] = TEMPLATES, threshold: float = THRESHOLD):
+    def __init__(self, templates: dict[str, tuple[str, ...]] = TEMPLATES, texts: dict[str, str] | None = None,
+                 threshold: float = THRESHOLD):
         self.threshold = threshold
         self.templates = []
         for name, text in [(name, t) for name, own in templates.items() for t in own]:
             words = _WORD.findall(text.lower())
             self.templates.append(Template(name, bigrams(text), tuple(words[:2]), len(words), telling(words)))
+        for name, text in (full_texts() if texts is None else texts).items():
+            words = _WORD.findall(text.lower())
+            needed, barred = (frozenset(w.split()) for w in TEXT_WORDS.get(name, ("", "")))
+            self.templates.append(Template(name, bigrams(text), tuple(words[:2]), len(words), None, needed, barred))
         self.known = frozenset().union(*(t.grams for t in self.templates))
 
     def match(self, passage: str) -> tuple[str, float] | None:
