@@ -39,13 +39,15 @@ class PermutationIndex:
     def directions(self, dimensions: int) -> np.ndarray:
         return np.random.default_rng(self.seed).normal(size=(dimensions, self.pivots))
 
-    def search(self, vectors: np.ndarray, longest: float, queries: np.ndarray) -> list[np.ndarray]:
+    def search(self, vectors: np.ndarray, queries: np.ndarray) -> list[np.ndarray]:
         """For each query the rows of ``vectors`` to compare it with.
 
-        Vectors get one more component that brings them all to the length ``longest``, so
-        that the nearest by angle are those of the largest inner product.
+        Vectors get one more component that brings them all to the length of the longest, so
+        that the nearest by angle are those of the largest inner product.  Their lengths should
+        be alike: beside a far longer vector this component outweighs all others.
         """
-        scaled = vectors / longest
+        scaled = vectors / np.abs(vectors).max()
+        scaled /= np.sqrt((scaled ** 2).sum(axis=1).max())
         missing = np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))
         pivots = self.directions(vectors.shape[1] + 1)
         order = np.argsort(-(np.column_stack([scaled, missing]) @ pivots), axis=1, kind="stable")
@@ -71,8 +73,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20,
     Rows take no part if the id is null, or the vector is null, zero, holds a null or
     non-finite number, or hasn't as many components as most.
 
-    Vectors and queries are dealt into blocks of even size by a hash of the id, and every
-    query block meets every vector block, in tasks of bounded size however many
+    Vectors are grouped by length, so that the longest of a group is about twice the shortest at
+    most.  Each group, and the queries, are dealt into blocks of even size by a hash of the id,
+    and every query block meets every vector block, in tasks of bounded size however many
     vectors are alike.  Each meeting passes on k rows a query.
     """
     size = F.size("embedding")
@@ -80,19 +83,28 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20,
         F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0))
     vectors, queries = clean(vectors), clean(queries)
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda acc, x: acc + x * x))
-    common = vectors.groupBy(size.alias("d")).agg(F.count(F.lit(1)).alias("n"), F.max(length).alias("longest")).orderBy(
-        F.desc("n"), "d").first()
+    # Squares of very large or small numbers would leave the range of doubles.
+    largest = F.array_max(F.transform("embedding", F.abs))
+    squares = F.aggregate("embedding", F.lit(0.0), lambda acc, x: acc + (x / F.col("largest")) * (x / F.col("largest")))
+    vectors = vectors.withColumn("largest", largest).withColumn(
+        "doublings", F.round(F.log2("largest") + F.log2(squares) / 2).cast("int")).drop("largest")
+    common = vectors.groupBy(size.alias("d"), "doublings").agg(F.count(F.lit(1)).alias("n")).groupBy("d").agg(
+        F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("doublings", "n"))).alias("groups")).orderBy(F.desc("n"), "d").first()
     if common is None:
         return vectors.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").limit(0)
-    dimensions, n, longest = common
+    dimensions, _, groups = common
     vectors, queries = vectors.where(size == dimensions), queries.where(size == dimensions)
-    blocks, asked = -(-n // VECTORS_AT_ONCE), -(-queries.count() // QUERIES_AT_ONCE) or 1
+    asked, blocks, dealt = -(-queries.count() // QUERIES_AT_ONCE) or 1, 0, []
+    for doublings, n in groups:
+        count = -(-n // VECTORS_AT_ONCE)
+        dealt += [F.lit(doublings), F.struct(F.lit(blocks).alias("first"), F.lit(count).alias("count"))]
+        blocks += count
 
-    own = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+    own = lambda count: F.pmod(F.xxhash64("vec_id"), count).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    left = vectors.select("*", own(blocks).alias("i"), every(asked).alias("j")).groupBy("i", "j")
-    right = queries.select("*", every(blocks).alias("i"), own(asked).alias("j")).groupBy("i", "j")
+    group = F.create_map(*dealt)[F.col("doublings")]
+    left = vectors.select("vec_id", "embedding", (group["first"] + own(group["count"])).alias("i"), every(asked).alias("j")).groupBy("i", "j")
+    right = queries.select("*", every(blocks).alias("i"), own(F.lit(asked)).alias("j")).groupBy("i", "j")
 
     def matrix(table: pa.Table) -> np.ndarray:
         flat = table["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
@@ -102,7 +114,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20,
         out = []
         if len(block) and len(asking):
             x, q, ids = matrix(block), matrix(asking), block["vec_id"].to_numpy()
-            for query_id, query, rows in zip(asking["vec_id"].to_pylist(), q, index.search(x, longest, q)):
+            for query_id, query, rows in zip(asking["vec_id"].to_pylist(), q, index.search(x, q)):
                 rows = rows[ids[rows] != query_id]
                 scores = x[rows] @ query
                 best = np.lexsort((ids[rows], -scores))[:k]

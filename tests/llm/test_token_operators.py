@@ -130,3 +130,15 @@ def test_nearest_vectors_recall(spark):
         assert np.allclose(own.score, scores[own.vec_id]) and own["rank"].tolist() == list(range(1, 11))
     assert len(hits) == 75 and np.mean(hits) >= 0.9
     assert neighbours.nearest_vectors(df.limit(0), df).count() == 0
+
+
+def test_a_few_very_long_vectors_hide_no_neighbours(spark):
+    x = np.random.default_rng(4).normal(size=(1500, 24))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    x[:3] *= 100_000
+    x[3] *= 1e-200
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(df, df.where("vec_id % 20 = 7"), k=10).toPandas()
+    hits = [len(set(np.argsort(-np.where(np.arange(1500) == query, -np.inf, x @ x[query]))[:10]) & set(own.vec_id)) / 10
+            for query, own in found.groupby("query_id")]
+    assert len(hits) == 75 and np.mean(hits) >= 0.9
