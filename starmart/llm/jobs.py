@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import encoding, licenses, neighbours, packing, quality, secrets, simhash, token_file, toxicity, unigram
+from starmart.llm import (
+    collocations, encoding, infill, leakage, licenses, neighbours, packing, quality, secrets, simhash, token_file, toxicity, unigram,
+)
 from starmart.llm.samples import held_out
 from starmart.session import scratch_path
 from starmart.sources.tables import raw_path
@@ -79,3 +81,26 @@ def piece_encodings(spark: SparkSession, root: str) -> DataFrame:
     return unigram.encode_documents(table(spark, root, "documents")).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
         F.length("decoded").cast("long").alias("decoded_chars"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its form and parts, and digests of it and of the text it gives back."""
+    examples = infill.fill_in_middle(table(spark, root, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return examples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+        digest(infill.restore(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands verbatim in the benchmark, and in which items."""
+    found = leakage.with_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    hit = F.aggregate("found.passages", F.lit(0).cast("long"), lambda n, p: n + p["length"])
+    return found.select(
+        "doc_id", "found.n_words", hit.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 best collocations of each language."""
+    return collocations.collocations(table(spark, root, "documents"))
