@@ -22,7 +22,7 @@ from starmart.session import shared_dir
 
 #: Words that a task counts together before it passes on their grams.
 WORDS_AT_ONCE = 1 << 20
-#: Nodes with more than this share of the grams are split over SPLITS tasks; documents looked at to find them.
+#: Words and pairs that begin more than this share of the grams are split over SPLITS tasks; documents looked at to find them.
 HOT_SHARE, SPLITS, LOOKED_AT = 0.002, 64, 2000
 #: Ends a piece; the byte 0xFF is in no UTF-8 text.
 END = b"\xff"
@@ -30,6 +30,9 @@ _PIECE_ENDS = bytes.maketrans(b".,;:!?\n\v\f\r\t", b"\n" * 10 + b" ")
 NO_LANGUAGE = "und"
 
 
+GRAM = pa.schema([("lang", pa.string()), ("word", pa.string()), ("gram", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
+
+
 def _grams(lang: str, words: np.ndarray, names: list[bytes], count: int, longest: int) -> pa.RecordBatch:
     """The grams that begin at the first ``count`` of ``words`` (numbers in ``names``, 0 ends a piece), each once."""
     at = np.flatnonzero(words[:count])
@@ -45,16 +48,18 @@ def _grams(lang: str, words: np.ndarray, names: list[bytes], count: int, longest
         key, size = key * len(names) + columns[-1], size * len(names)
     _, first, n = np.unique(key, return_index=True, return_counts=True)
     spelled = pa.array([None, *names[1:]], pa.binary()).cast(pa.string())
-    columns = [spelled.take(pa.array(c[first])) for c in columns]
-    node = pc.binary_join_element_wise(*columns[:-1], " ", null_handling="skip")
-    return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang), len(n)), node, columns[-1], pa.array(n)], ["lang", "node", "next", "n"])
+    columns = [c[first] for c in columns]
+    length = sum((c > 0).astype(np.int32) for c in columns)
+    columns = [spelled.take(pa.array(c)) for c in columns]
+    gram = pc.binary_join_element_wise(*columns, " ", null_handling="skip")
+    return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang), len(n)), columns[0], gram, pa.array(length), pa.array(n)], GRAM.names)
 
 
 def edges(docs: DataFrame, longest: int) -> DataFrame:
-    """(lang, node, next, n) for every word of ``docs`` (lang, text) that begins a gram, summed within parts of a task.
+    """The gram that begins at each word of ``docs`` (lang, text), summed within parts of a task.
 
-    ``node`` has the first ``longest - 1`` words and ``next`` the last.  Where the piece ends earlier,
-    ``next`` is null and ``node`` has the words up to the end.
+    A row has the word, its ``gram``, how many ``words`` that has and its count ``n``.
+    Grams have ``longest`` words, which makes them edges, or fewer where a piece ends.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,14 +93,7 @@ def edges(docs: DataFrame, longest: int) -> DataFrame:
         yield from counted(last=True)
 
     rows = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(count, "lang string, node string, next string, n long")
-
-
-def _hot_nodes(docs: DataFrame, longest: int) -> list[str]:
-    """Nodes with many edges, from a few documents; fewer than 1 / HOT_SHARE.  They only decide who counts what."""
-    some = edges(docs.limit(LOOKED_AT), longest).groupBy("node").agg(F.count(F.lit(1)).alias("n"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy())
-    return [r.node for r in some.select("node", share.alias("share")).where(F.col("share") > HOT_SHARE).collect()]
+    return rows.mapInArrow(count, "lang string, word string, gram string, words int, n long")
 
 
 def _words(column: str, count: Column | int) -> Column:
@@ -103,27 +101,37 @@ def _words(column: str, count: Column | int) -> Column:
     return F.call_function("substring_index", F.col(column), F.lit(" "), count if isinstance(count, Column) else F.lit(count))
 
 
+def _hot(docs: DataFrame, longest: int) -> tuple[list[str], list[str]]:
+    """Words and pairs that begin many grams of a few documents; at most 1 / HOT_SHARE each.  They only decide who counts what."""
+    begins = edges(docs.limit(LOOKED_AT), longest).select(F.explode(F.array("word", _words("gram", 2))).alias("begin"))
+    share = F.count(F.lit(1)) / F.sum(F.count(F.lit(1))).over(Window.partitionBy())
+    found = begins.groupBy("begin").agg((2 * share).alias("share")).where(F.col("share") > HOT_SHARE).collect()
+    return [r.begin for r in found if " " not in r.begin], [r.begin for r in found if " " in r.begin]
+
+
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
     """How often phrases of 1 to ``longest`` words occur: (lang, phrase, words, f), where f is ``least`` or more.
 
-    The phrase of 0 words tells how many words a language has in all.
+    The phrase of 0 words stands for all occurrences of the words that are rarer.
     """
     shared_dir(docs.sparkSession)
-    hot, total = _hot_nodes(docs, longest), F.sum("n").alias("f")
-    split = F.when(F.col("node").isin(hot), F.pmod(F.hash("next"), F.lit(SPLITS))).otherwise(-1) if hot else F.lit(-1)
-    graph = edges(docs, longest).withColumn("split", split.cast("int")).repartition("lang", "node", "split")
-    long = graph.where("next IS NOT NULL").groupBy("lang", "node", "split", "next").agg(total).select(
-        "lang", F.concat_ws(" ", "node", "next").alias("phrase"), F.lit(longest).alias("words"), "f")
-    # What flows out of a node or ends there also flows through the nodes of its first words.  A node
-    # that lies in one task is complete there, so a rare one need not be passed on for itself.
-    flow = graph.groupBy("lang", "node", "split").agg(F.sum("n").alias("n")).withColumn("length", F.size(F.split("node", " ")))
-    complete = (F.col("length") == longest - 1) & (F.col("split") < 0)
-    through = F.array(*[F.when((F.col("length") >= k) & ~((F.lit(k) == longest - 1) & complete & (F.col("n") < least)),
-                               F.struct(_words("node", k).alias("phrase"), F.lit(k).alias("words")))
-                        for k in range(longest)])
-    short = (flow.select("lang", "n", F.explode(through).alias("p")).where("p IS NOT NULL")
-             .groupBy("lang", "p.phrase", "p.words").agg(total))
-    return long.unionByName(short).where((F.col("f") >= least) | (F.col("words") == 0)).checkpoint()
+    words, pairs = _hot(docs, longest)
+    part = lambda column: F.pmod(F.hash(column), F.lit(SPLITS))
+    split = (F.when(_words("gram", 2).isin(pairs), SPLITS + part("gram")).when(F.col("word").isin(words), part(_words("gram", 2)))
+             .otherwise(-1).cast("int"))
+    graph = edges(docs, longest).withColumn("split", split).repartition("lang", "word", "split")
+    # What flows along an edge, or ends at a node, also flows through the nodes of its first words.
+    through = F.array(*[F.when(F.col("words") >= k, F.struct(_words("gram", k).alias("phrase"), F.lit(k).alias("words")))
+                        for k in range(1, longest + 1)])
+    flow = (graph.select("lang", "word", "split", "n", F.explode(through).alias("p"))
+            .where("p IS NOT NULL").groupBy("lang", "word", "split", "p.phrase", "p.words").agg(F.sum("n").alias("f")))
+    # A phrase is complete in its task unless it is split, so most rare ones end here.
+    complete = (F.col("split") < 0) | (F.col("split") < SPLITS) & (F.col("words") > 1) | (F.col("words") == longest)
+    kept = ~complete | (F.col("f") >= least)
+    passed = flow.where(kept | (F.col("words") == 1)).select(
+        "lang", F.when(kept, F.col("phrase")).otherwise("").alias("phrase"), F.when(kept, F.col("words")).otherwise(0).alias("words"), "f")
+    total = passed.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
+    return total.where((F.col("f") >= least) | (F.col("words") <= 1)).checkpoint()
 
 
 def compact_paths(phrases: DataFrame, percent: int) -> DataFrame:
@@ -167,7 +175,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, percent: in
     exact = {c: F.col(c).cast("decimal(16,0)") for c in "alr"}
     cuts = cuts.select("lang", "phrase", "a", "k", "l", "r", (exact["a"] * exact["a"] * 1_000_000).alias("over"), (exact["l"] * exact["r"]).alias("under"))
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(F.expr("over div under").alias("score"), "k", "l", "r")).alias("cut"))
-    sizes = known.where("words = 0").select("lang", F.col("f").alias("n"))
+    sizes = known.where("words <= 1").groupBy("lang").agg(F.sum("f").alias("n"))
     # The best of each of many parts first, so that no task ranks a whole language.
     best = _best(_best(scored.select("lang", "phrase", "a", "cut.*"), count, F.pmod(F.xxhash64("phrase"), F.lit(SPLITS))), count)
     return best.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

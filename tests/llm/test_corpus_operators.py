@@ -137,7 +137,7 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch, longest, at_once,
 
 
 def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
-    counts = [("en", "a b", 2, 3 * 10 ** 12 + 1), ("en", "a", 1, 4 * 10 ** 12 + 3), ("en", "b", 1, 5 * 10 ** 12 + 7), ("en", "", 0, 10 ** 14)]
+    counts = [("en", "a b", 2, 3 * 10 ** 12 + 1), ("en", "a", 1, 4 * 10 ** 12 + 3), ("en", "b", 1, 5 * 10 ** 12 + 7)]
     monkeypatch.setattr(collocations, "phrase_counts", lambda *_: spark.createDataFrame(counts, "lang string, phrase string, words int, f long"))
     a, l, r = (c[3] for c in counts[:3])
     assert [x.score for x in collocations.collocations(None).collect()] == [10 ** 6 * a * a // (l * r)]
