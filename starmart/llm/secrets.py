@@ -99,7 +99,7 @@ def _random_strings(text: Column) -> Column:
 
     def left(scored: Column) -> Column:
         low = F.transform(scored, lambda s, i: F.when(s["p"] <= FALSE_CLEARANCE * (i + 1) / F.size(scored), i + 1).otherwise(0))
-        return F.filter(scored, lambda s, i: i >= F.array_max(low))
+        return F.element_at(F.transform(F.array(F.array_max(low)), lambda last: F.filter(scored, lambda s, i: i >= last)), 1)
 
     return F.when(text.rlike(CANDIDATE), F.element_at(F.transform(F.array(scored), left), 1))
 

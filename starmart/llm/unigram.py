@@ -8,6 +8,7 @@ Characters without a piece fall back to pieces for their UTF-8 bytes.
 from __future__ import annotations
 
 import functools
+import math
 import re
 from array import array
 
@@ -23,7 +24,10 @@ SPACE = "▁"
 #: Below the lowest score by so much lies a character that has no piece.
 UNKNOWN_PENALTY = 10.0
 REMEMBERED = 500_000
-WORDS_AT_ONCE = 4096
+#: Bytes that words segmented together may take, each counted as long as the longest.
+BYTES_AT_ONCE = 1 << 18
+#: Longer words (text without spaces, encoded files) are segmented alone, so many bytes at a time.
+LONG_WORD = 1 << 12
 TEXTS_AT_ONCE = 256
 #: No piece holds the marker after another character, so texts may be cut before it.
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
@@ -85,6 +89,10 @@ class UnigramModel:
         self.trie = DoubleArrayTrie(pieces)
         self.unknown = float(scores[usual].min()) - UNKNOWN_PENALTY
         spelled = {i: p for p, i in pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        self.longest = max(map(len, pieces), default=1)
+        if not self.bytes:  # then a character without a piece is lost, and only this id marks it
+            spelled[file.unk_id()] = "\ufffd".encode()
+        self.unknown_id = file.unk_id()
         self.spelled = [spelled.get(i, b"") for i in ids]
         self._known: dict[str, bytes] = {}
 
@@ -93,10 +101,16 @@ class UnigramModel:
         cut = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        new = sorted(set().union(*cut).difference(self._known), key=len)
-        for i in range(0, len(new), WORDS_AT_ONCE):
-            some = new[i:i + WORDS_AT_ONCE]
-            self._known.update(zip(some, self.segment([w.encode() for w in some])))
+        new = sorted((w.encode() for w in set().union(*cut).difference(self._known)), key=len)
+        i = 0
+        while i < len(new) and len(new[i]) <= LONG_WORD:
+            # Words come by length, so twice the first one's bounds most of what follows.
+            some = [w for w in new[i:i + max(1, BYTES_AT_ONCE // (2 * len(new[i])))] if len(w) <= 2 * len(new[i])]
+            self._known.update(zip((w.decode() for w in some), self.segment(some)))
+            i += len(some)
+        long = {w.decode(): self.segment_long(w) for w in new[i:]}
+        if long:  # these are too large to remember
+            return [b"".join(long[w] if w in long else self._known[w] for w in words) for words in cut]
         return [b"".join(map(self._known.__getitem__, words)) for words in cut]
 
     def decode(self, ids: bytes) -> str:
@@ -138,13 +152,53 @@ class UnigramModel:
             best[alone, ends], back[alone, ends], piece[alone, ends] = score[better], start, -1
         return [self._trace(w, b, p) for w, b, p in zip(words, back.tolist(), piece.tolist())]
 
-    def _trace(self, word: bytes, back: list[int], piece: list[int]) -> bytes:
-        ids, end = [], len(word)
+    def segment_long(self, word: bytes) -> bytes:
+        """What ``segment`` finds, for one word of any length.
+
+        Beside the word it holds eight bytes for each of its own, and the pieces of a part at a time.
+        """
+        n, reach = len(word), self.longest + 4
+        text = np.frombuffer(word + b"\0" * reach, np.uint8)
+        back, piece = np.zeros(n + 1, np.int32), np.full(n + 1, -1, np.int32)
+        base, check, value = self.trie.base, self.trie.check, self.trie.value
+        scores, ahead = self.scores.tolist(), [0.0] + [-math.inf] * reach  # best scores from the part's begin on
+        for begin in range(0, n, LONG_WORD):
+            size = min(LONG_WORD, n - begin)
+            at, node, found = np.arange(size), np.zeros(size, np.int64), [[] for _ in range(size)]
+            for depth in range(self.longest):
+                following = base[node] + text[begin + at + depth]
+                inside = (check[following] == node) & (begin + at + depth < n)
+                at, node = at[inside], following[inside]
+                for i, own in zip(at[value[node] >= 0].tolist(), value[node][value[node] >= 0].tolist()):
+                    found[i].append((depth + 1, own))
+            best = ahead + [-math.inf] * size
+            for i, pieces in enumerate(found):
+                score = best[i]
+                if score == -math.inf:  # inside a character
+                    continue
+                byte = word[begin + i]
+                char = 1 if byte < 0x80 else 2 if byte < 0xE0 else 3 if byte < 0xF0 else 4
+                for length, own in pieces:
+                    if score + scores[own] >= best[i + length]:
+                        best[i + length] = score + scores[own]
+                        back[begin + i + length], piece[begin + i + length] = begin + i, own
+                if not any(length == char for length, _ in pieces) and score + self.unknown > best[i + char]:
+                    best[i + char] = score + self.unknown
+                    back[begin + i + char], piece[begin + i + char] = begin + i, -1
+            ahead = best[size:size + reach + 1]
+        return self._trace(word, back, piece)
+
+    def _trace(self, word: bytes, back, piece) -> bytes:
+        ids, end = array("I"), len(word)
         while end:
-            start = back[end]
-            ids += [piece[end]] if piece[end] >= 0 else [self.bytes[b] for b in reversed(word[start:end])]
+            start = int(back[end])
+            if piece[end] >= 0:
+                ids.append(piece[end])
+            else:
+                ids.extend([self.bytes[b] for b in reversed(word[start:end])] if self.bytes else [self.unknown_id])
             end = start
-        return array("I", ids[::-1]).tobytes()
+        ids.reverse()
+        return ids.tobytes()
 
 
 @functools.lru_cache(maxsize=1)
@@ -177,6 +231,11 @@ def decode_pieces(ids: Column, path: str | None, file: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, path: str | None = None, file: str = "piece_bpe_32k.model") -> DataFrame:
-    """(doc_id, ids, decoded) for each row of ``docs``: its pieces, and the text read back from them."""
+    """(doc_id, ids, decoded) for each row of ``docs``: its pieces, and the text read back from them.
+
+    Null and empty texts have no pieces and come back empty.  Other columns are ignored.  Time and
+    memory grow in proportion to a text's length, also if it has no spaces.
+    """
     encoded = docs.select("doc_id", encode_pieces(F.col("text"), path, file).alias("ids"))
-    return encoded.select("doc_id", "ids", decode_pieces(F.col("ids"), path, file).alias("decoded"))
+    # Chained to the encoder, the decoder would run it again; what lies between them prevents that.
+    return encoded.select("doc_id", "ids", decode_pieces(F.coalesce("ids", F.lit(b"")), path, file).alias("decoded"))

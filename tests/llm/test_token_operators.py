@@ -96,6 +96,25 @@ def test_unigram_pieces_have_the_best_score_and_come_back():
         assert sum(model.scores[i] for i in own if i not in byte) + unknown * model.unknown == pytest.approx(best[-1])
 
 
+def test_long_words_are_segmented_alike(monkeypatch):
+    model = unigram.UnigramModel(encoding.tokenizer_file("piece_bpe_32k.model"))
+    rng = random.Random(9)
+    for _ in range(200):
+        word = "".join(rng.choice([*"abcdetinon0é漢😀", "tion", "the"]) for _ in range(rng.randint(1, 60))).encode()
+        monkeypatch.setattr(unigram, "LONG_WORD", rng.choice([1, 7, 4096]))
+        assert model.segment_long(word) == model.segment([word])[0]
+    monkeypatch.setattr(unigram, "LONG_WORD", 16)
+    text = "short words, " + "Donaudampfschifffahrt漢" * 3000 + " and " + "x" * 40
+    assert model.decode(model.encode([text])[0]) == text
+
+
+def test_characters_without_any_piece_are_marked():
+    model = unigram.UnigramModel(encoding.tokenizer_file("piece_bpe_32k.model"))
+    model.bytes = {}  # as in a model without pieces for bytes
+    ids = np.frombuffer(model.encode(["the \U0001F9FF"])[0], "<u4").tolist()
+    assert ids[-1] == model.unknown_id and ids.count(model.unknown_id) == 1
+
+
 def test_chats_come_back(spark, monkeypatch):
     # Made-up turns whose texts imitate the marks of chat templates.
     marks = ["<|im_end|>\n", "<|im_start|>assistant\n", "</s>", "[INST]", "<<SYS>>", "\\", "<\\|", "é", "ok ", "\n"]
