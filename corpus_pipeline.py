@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, root) and returns the documents that it keeps, with their
 columns; the last returns the pieces of training sequences.  Stages are joined by Parquet
-tables in the shared checkpoint folder, so a stopped stage never repeats the ones before.
+tables in the shared checkpoint folder, so a stage that loses executors never repeats the ones
+before.  A new run starts afresh.
 Text is judged as it is: null counts as empty, and columns that a stage doesn't name pass
 through it.
 """
@@ -32,12 +33,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.
+    """The first document of each group of near duplicates, whatever their ids.
 
-    Rows that share a doc_id are one document, and rows without one always stay.
+    Rows are told apart by a number, and written with it, since numbers may change when rows
+    are computed again.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, max_distance=2)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    number = "row_number" + "_" * sum(len(c) for c in docs.columns)  # longer than any name there is
+    path = scratch_path(spark, "numbered")
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = simhash.near_duplicates(numbered.select(F.col(number).alias("doc_id"), "text"), shingle=3, max_distance=2)
+    copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias(number))
+    return numbered.join(copies, number, "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
