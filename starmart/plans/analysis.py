@@ -289,3 +289,42 @@ def seasonal_levels(wh: Warehouse) -> DataFrame:
                      F.col("year").cast("int").alias("year")).agg(
         F.coalesce(exact_sum("data_value"), F.lit(0.0)).alias("level"),
         F.count(F.lit(1)).cast("long").alias("measurements"))
+
+
+def calendar_year_levels(wh: Warehouse) -> DataFrame:
+    """Yearly totals in which a winter counts in both years that it spans, by its share of days.
+
+    'Winter 2014-15' lasts from December to the end of February.  Other measurements count in the
+    year of their start date.  Over all years each indicator and place keeps its total.
+    """
+    rows = staging.usable_measurements(wh.raw.air_quality, ["time_period"])
+    shape, first = r"^Winter ([0-9]{4})-([0-9]{2})\z", F.regexp_extract("time_period", r"^Winter ([0-9]{4})", 1).try_cast("int")
+    ends = F.regexp_extract("time_period", shape, 2).try_cast("int")
+    second = first + 1
+    leap = (second % 4 == 0) & ((second % 100 != 0) | (second % 400 == 0))
+    later = F.when(leap, 60.0).otherwise(59.0)
+    part = lambda year, days: F.struct(year.cast("int").alias("year"), (F.col("data_value") * days / (31.0 + later)).alias("data_value"))
+    winter = F.coalesce(F.col("time_period").rlike(shape) & (second % 100 == ends), F.lit(False))
+    parts = F.when(winter, F.array(part(first, F.lit(31.0)), part(second, later))).otherwise(F.array(F.struct("year", "data_value")))
+    return rows.select("name", "geo_place_name", F.inline(parts)).groupBy("year", "name", "geo_place_name").agg(
+        staging.total("data_value").alias("data_value"))
+
+
+def area_totals(wh: Warehouse, years: tuple[int, int] = WAREHOUSE_YEARS) -> DataFrame:
+    """Trees, stations and residents per year of every zip, neighborhood, borough and the city.
+
+    One pass gives all levels, so that their totals agree.  A zip without trees or stations counts
+    as 0; an unknown population is left out, and NULL where no zip of the area has one.
+    """
+    zips = wh.location_dim.select("zip", "borough", "neighborhood", F.explode(F.sequence(F.lit(years[0]), F.lit(years[1]))).alias("year"))
+    rows = (zips.join(wh.tree_counts, ["zip", "year"], "left").join(wh.station_counts, "zip", "left")
+            .join(wh.population, ["zip", "year"], "left"))
+    areas = [F.col(c) for c in ("year", "borough", "neighborhood", "zip")]
+    totals = rows.groupingSets([areas[:n] for n in (4, 3, 2, 1)], *areas).agg(
+        F.grouping_id().alias("_above"), F.count(F.lit(1)).cast("long").alias("zips"),
+        F.coalesce(F.sum("tree_count"), F.lit(0)).cast("long").alias("tree_count"),
+        F.coalesce(F.sum("train_count"), F.lit(0)).cast("long").alias("train_count"),
+        F.sum("population").cast("long").alias("population"))
+    # The grouping id tells a subtotal from a missing name: it has a bit for each column summed over.
+    level = F.when(F.col("_above") == 0, "zip").when(F.col("_above") == 1, "neighborhood").when(F.col("_above") == 3, "borough").otherwise("city")
+    return totals.select("year", level.alias("level"), "borough", "neighborhood", "zip", "zips", "tree_count", "train_count", "population")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import analysis, fact, geocoding, incremental, kpis, quality, reconcile, staging
+from starmart.plans import analysis, fact, geocoding, history, incremental, kpis, quality, reconcile, staging
 from starmart.plans.warehouse import Warehouse
 from starmart.session import scratch_path
 
@@ -291,3 +291,30 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def fact_by_unit_and_period(spark: SparkSession, root: str) -> DataFrame:
     """The fact with mean levels, one row for each unit and period of measurement."""
     return _wh(spark, root).fact_by()
+
+
+def station_postcode_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history of each station's postcode, from a fresh store that the replies are merged into year by year."""
+    replies = _wh(spark, root).raw.geocode_responses
+    store = history.PostcodeHistory(spark, scratch_path(spark, "postcode-history"))
+    for (year,) in replies.select(F.year("requested_at").alias("y")).distinct().orderBy("y").collect():
+        store.merge(replies.filter(F.year("requested_at").eqNullSafe(F.lit(year))))
+    ranges = store.table()
+    return history.postcode_ranges(history.counted_replies(replies)) if ranges is None else ranges
+
+
+def postcode_at_request(spark: SparkSession, root: str) -> DataFrame:
+    replies = _wh(spark, root).raw.geocode_responses
+    return history.postcode_at_request(replies, history.postcode_ranges(history.counted_replies(replies)))
+
+
+def geocoder_outages(spark: SparkSession, root: str) -> DataFrame:
+    return history.geocoder_outages(_wh(spark, root).raw.geocode_responses)
+
+
+def calendar_year_levels(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.calendar_year_levels(_wh(spark, root))
+
+
+def area_totals(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.area_totals(_wh(spark, root))

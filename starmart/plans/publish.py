@@ -74,12 +74,12 @@ class Run:
         writer.save(path)
         return path
 
-    def register(self, name: str, path: str) -> DataFrame:
-        return point_name(self.spark, name, path)
+    def register(self, name: str, path: str, condition: str = "true") -> DataFrame:
+        return point_name(self.spark, name, path, condition)
 
 
-def point_name(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Let catalog name ``name`` show the Parquet folder ``path``, in one step.
+def point_name(spark: SparkSession, name: str, path: str, condition: str = "true") -> DataFrame:
+    """Let catalog name ``name`` show the rows of the Parquet folder ``path`` that meet ``condition``, in one step.
 
     The name is a view, since the catalog can replace a view's text atomically but
     must drop a table before it creates the next.  Filters and column selections
@@ -88,7 +88,7 @@ def point_name(spark: SparkSession, name: str, path: str) -> DataFrame:
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType not in ("VIEW", "TEMPORARY"):
         spark.sql(f"DROP TABLE {name}")  # a table of that name from elsewhere
     folder = path.replace("`", "``")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}` WHERE {condition}")
     return spark.table(name)
 
 
@@ -97,9 +97,9 @@ def publish_log(spark: SparkSession, root: str) -> CommitLog:
 
 
 def show_committed(spark: SparkSession, root: str) -> None:
-    """Point the star's catalog names at the last committed tables, as far as there are any."""
+    """Point the catalog names of the star and the KPI tables at the last committed tables, as far as there are any."""
     log = publish_log(spark, root)
-    for name in STAR_TABLES:
+    for name in (*STAR_TABLES, *_kpi_builders()):
         if path := log.latest(name):
             point_name(spark, name, path)
 
@@ -148,17 +148,26 @@ def publish_star(wh: Warehouse, root: str, run: Run | None = None) -> DataFrame:
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
 
+def ingest_measurements(wh: Warehouse, run: Run) -> tuple[str, str]:
+    """Write the distinct measurements, and from there those that can't be used with the reason; return both paths.
+
+    So the export is read and cleared of copies once.  Rows without a usable date have no ``year``.
+    """
+    stored = run.write(wh.measurements, "ingest", "air_quality", partition_by=("year",))
+    rejected = staging.rejected_measurements(wh.spark.read.parquet(stored))
+    return stored, run.write(rejected, "ingest", "air_quality_quarantine")
+
+
 def stage_to_run(wh: Warehouse, run: Run) -> Warehouse:
     """Ingest and stage every input into this run's folders, then return a
     warehouse whose staged tables are read back from them (the lineage of
     later steps starts at the written tables)."""
     spark = wh.spark
     require_rows(wh.raw.stations.select("station_id"), "station extract")
-    typed = run.write(wh.typed_measurements, "ingest", "air_quality", partition_by=("year",))
-    run.write(staging.rejected_measurements(wh.measurements), "ingest", "air_quality_quarantine")
+    measurements, _ = ingest_measurements(wh, run)
     written = {
         "staged_air_quality": run.write(
-            staging.yearly_totals(spark.read.parquet(typed).select(
+            staging.yearly_totals(spark.read.parquet(measurements).select(
                 "unique_id", "year", "name", "geo_type_name", "geo_place_name", "data_value")),
             "staging", "stage_air_quality"),
         "tree_counts": run.write(wh.tree_counts, "staging", "stage_tree_counts"),
@@ -289,14 +298,17 @@ def publish_kpis(wh: Warehouse, root: str) -> DataFrame:
 
     Each KPI alone would scan and deduplicate the raw exports again; here the
     expensive part runs once per refresh and the KPIs read small, written
-    tables.  Nothing is re-pointed unless every KPI table was written.
+    tables.  Once all are written, one log entry commits them; a run that stops
+    while names move is completed by the next (see ``show_committed``).
     """
     spark = wh.spark
     run = Run(spark, root)
+    show_committed(spark, run.root)
     staged = stage_to_run(wh, run)
     staged.recent_trees = spark.read.parquet(run.write(wh.recent_trees, "staging", "recent_trees"))
     paths = {name: run.write(build(staged), "kpis", name) for name, build in _kpi_builders().items()}
     audit = audit_written(spark, paths)
-    for name, path in paths.items():
-        run.register(name, path)
+    log = publish_log(spark, run.root)
+    log.commit(log.next_seq(), paths)
+    show_committed(spark, run.root)
     return spark.createDataFrame(audit, AUDIT_SCHEMA)

@@ -608,3 +608,69 @@ BY_QUERY |= {
     "neighborhood_burden": NEIGHBORHOOD_BURDEN,
     "population_exposure_by_borough": POPULATION_EXPOSURE_BY_BOROUGH,
 }
+
+_POSTCODE_RANGES = """
+replies AS (
+  SELECT DISTINCT ON (station_id, requested_at) station_id, requested_at, response.address.postcode AS postcode
+  FROM geocode_responses WHERE http_status = 200 AND response IS NOT NULL
+  ORDER BY station_id, requested_at, request_id DESC),
+changes AS (
+  SELECT *, row_number() OVER s = 1 OR postcode IS DISTINCT FROM lag(postcode) OVER s AS changed
+  FROM replies WINDOW s AS (PARTITION BY station_id ORDER BY requested_at)),
+numbered AS (SELECT *, count(*) FILTER (changed) OVER (PARTITION BY station_id ORDER BY requested_at) AS run FROM changes),
+runs AS (
+  SELECT station_id, min(requested_at) AS valid_from, any_value(postcode) AS postcode, count(*) AS replies
+  FROM numbered GROUP BY station_id, run),
+ranges AS (
+  SELECT station_id, valid_from, lead(valid_from) OVER (PARTITION BY station_id ORDER BY valid_from) AS valid_to, postcode, replies
+  FROM runs)"""
+
+STATION_POSTCODE_HISTORY = _with(_POSTCODE_RANGES) + "SELECT * FROM ranges"
+
+POSTCODE_AT_REQUEST = _with(_POSTCODE_RANGES) + """
+SELECT q.request_id, q.station_id, q.requested_at, q.http_status, r.postcode, r.valid_from AS known_since
+FROM (SELECT DISTINCT ON (request_id) * FROM geocode_responses) q LEFT JOIN ranges r
+  ON r.station_id = q.station_id AND r.valid_from <= q.requested_at AND (r.valid_to > q.requested_at OR r.valid_to IS NULL)"""
+
+GEOCODER_OUTAGES = """WITH faults AS (
+  SELECT DISTINCT request_id, station_id, requested_at FROM geocode_responses WHERE http_status NOT IN (200, 404)),
+begun AS (
+  SELECT *, COALESCE(requested_at > lag(requested_at) OVER (ORDER BY requested_at, request_id) + INTERVAL 1 HOUR, true) AS begins
+  FROM faults),
+numbered AS (SELECT *, count(*) FILTER (begins) OVER (ORDER BY requested_at, request_id) AS outage FROM begun)
+SELECT min(requested_at) AS first_fault, max(requested_at) AS last_fault, count(*) AS faults, count(DISTINCT station_id) AS stations
+FROM numbered GROUP BY outage"""
+
+CALENDAR_YEAR_LEVELS = _with(_MEASUREMENTS) + """,
+rows AS (
+  SELECT m.name, m.geo_place_name, m.v, year(m.d) AS year, CAST(NULLIF(regexp_extract(r.time_period, '^Winter (\\d{4})-(\\d{2})$', 1), '') AS INT) AS winter,
+         regexp_extract(r.time_period, '^Winter (\\d{4})-(\\d{2})$', 2) AS ending
+  FROM m JOIN m_raw r USING (unique_id) WHERE m.d IS NOT NULL AND m.geo_type_name IS DISTINCT FROM 'Borough'),
+told AS (SELECT *, winter IS NOT NULL AND ending = lpad(CAST((winter + 1) % 100 AS VARCHAR), 2, '0') AS splits,
+                date_diff('day', make_date(winter + 1, 1, 1), make_date(winter + 1, 3, 1)) AS days FROM rows),
+parts AS (
+  SELECT name, geo_place_name, year, v FROM told WHERE NOT splits
+  UNION ALL SELECT name, geo_place_name, winter, v * 31 / (31 + days) FROM told WHERE splits
+  UNION ALL SELECT name, geo_place_name, winter + 1, v * days / (31 + days) FROM told WHERE splits)
+SELECT CAST(year AS INT) AS year, name, geo_place_name, COALESCE(sum(v), 0) AS data_value FROM parts GROUP BY ALL"""
+
+AREA_TOTALS = _with(_LOCATION, _TREES, _POPULATION, _STATIONS) + """,
+zips AS (
+  SELECT CAST(y AS INT) AS year, borough, neighborhood, loc.zip, COALESCE(tree_count, 0) AS trees, COALESCE(train_count, 0) AS trains, population
+  FROM loc CROSS JOIN range(2010, 2019) t(y) LEFT JOIN tc ON tc.zip = loc.zip AND tc.year = y
+  LEFT JOIN sc ON sc.zip = loc.zip LEFT JOIN pop ON pop.zip = loc.zip AND pop.year = y),
+areas AS (
+  SELECT year, 'zip' AS level, borough, neighborhood, zip, trees, trains, population FROM zips
+  UNION ALL SELECT year, 'neighborhood', borough, neighborhood, NULL, trees, trains, population FROM zips
+  UNION ALL SELECT year, 'borough', borough, NULL, NULL, trees, trains, population FROM zips
+  UNION ALL SELECT year, 'city', NULL, NULL, NULL, trees, trains, population FROM zips)
+SELECT year, level, borough, neighborhood, zip, count(*) AS zips, CAST(sum(trees) AS BIGINT) AS tree_count,
+       CAST(sum(trains) AS BIGINT) AS train_count, CAST(sum(population) AS BIGINT) AS population FROM areas GROUP BY ALL"""
+
+BY_QUERY |= {
+    "area_totals": AREA_TOTALS,
+    "calendar_year_levels": CALENDAR_YEAR_LEVELS,
+    "geocoder_outages": GEOCODER_OUTAGES,
+    "postcode_at_request": POSTCODE_AT_REQUEST,
+    "station_postcode_history": STATION_POSTCODE_HISTORY,
+}

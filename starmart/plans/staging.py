@@ -45,14 +45,6 @@ def distinct_measurements(air_quality: DataFrame, columns: Sequence[str] = MEASU
     return out
 
 
-def typed_measurements(measurements: DataFrame) -> DataFrame:
-    """Measurements whose date parses, in the typed ingest layout."""
-    return measurements.filter(F.col("start_date").isNotNull()).select(
-        "unique_id", "indicator_id", "name", "geo_type_name", "geo_place_name",
-        "start_date", F.col("year").cast("int").alias("year"), "data_value", "published_at",
-    )
-
-
 def rejected_measurements(measurements: DataFrame) -> DataFrame:
     """Measurements that cannot enter the warehouse, with the reason."""
     reason = (

@@ -32,10 +32,6 @@ class Warehouse:
         """Distinct measurements, date parsed (NULL when unparseable)."""
         return staging.distinct_measurements(self.raw.air_quality)
 
-    @cached_property
-    def typed_measurements(self) -> DataFrame:
-        return staging.typed_measurements(self.measurements)
-
     @cached_property
     def rejected_measurements(self) -> DataFrame:
         """Measurements with a bad date or no value (copies removed over the

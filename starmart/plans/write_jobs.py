@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import publish, staging
+from starmart.plans import publish
 from starmart.plans.warehouse import Warehouse
 from starmart.session import warehouse_root
 from starmart.sources.exports import ExportTables
@@ -30,11 +30,9 @@ def ingest_air_quality(spark: SparkSession, root: str) -> DataFrame:
     bad date or missing value go to a quarantine table."""
     wh = Warehouse(spark, root)
     run = _run(spark)
-    typed = run.write(wh.typed_measurements, "ingest", "air_quality", partition_by=("year",))
-    # Quarantine and typed rows come from the same distinct measurements.
-    rejected = run.write(staging.rejected_measurements(wh.measurements), "ingest", "air_quality_quarantine")
+    stored, rejected = publish.ingest_measurements(wh, run)
     run.register("air_quality_quarantine", rejected)
-    run.register("air_quality_typed", typed)
+    run.register("air_quality_typed", stored, "year IS NOT NULL")
     out = spark.table("air_quality_typed").select(*INGESTED_MEASUREMENT_COLUMNS)
     return out.withColumn("year", F.col("year").cast("int"))
 

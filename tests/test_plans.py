@@ -101,3 +101,26 @@ def test_command_line_runs_a_job_and_writes_its_result(spark):
     assert main(["kpi_stations_by_borough", root, "--output", out]) == 0
     written = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert written == sorted(tuple(r) for r in jobs.kpi_stations_by_borough(spark, root).collect())
+
+
+def test_kpi_tables_move_together_even_after_a_stop(spark, monkeypatch):
+    root, point, moved = tempfile.mkdtemp(prefix="warehouse-", dir="/tmp"), publish.point_name, []
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    small = {name: (lambda wh, name=name: wh.date_dim.limit(len(name) % 5)) for name in publish._kpi_builders()}
+    monkeypatch.setattr(publish, "_kpi_builders", lambda: small)
+    monkeypatch.setattr(publish, "stage_to_run", lambda wh, run: Warehouse(spark, wh.root))
+    publish.publish_kpis(wh, root)
+    small |= {name: lambda wh: wh.date_dim for name in small}
+
+    def stopping(spark, name, path):
+        if len(moved) == len(small) + 3:  # the first ones confirm the tables before
+            raise KeyboardInterrupt
+        moved.append(name)
+        return point(spark, name, path)
+
+    monkeypatch.setattr(publish, "point_name", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        publish.publish_kpis(wh, root)
+    monkeypatch.setattr(publish, "point_name", point)
+    publish.show_committed(spark, root)
+    assert {spark.table(name).count() for name in small} == {wh.date_dim.count()}
