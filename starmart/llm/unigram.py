@@ -236,6 +236,12 @@ def encode_documents(docs: DataFrame, path: str | None = None, file: str = "piec
     Null and empty texts have no pieces and come back empty.  Other columns are ignored.  Time and
     memory grow in proportion to a text's length, also if it has no spaces.
     """
-    encoded = docs.select("doc_id", encode_pieces(F.col("text"), path, file).alias("ids"))
-    # Chained to the encoder, the decoder would run it again; what lies between them prevents that.
-    return encoded.select("doc_id", "ids", decode_pieces(F.coalesce("ids", F.lit(b"")), path, file).alias("decoded"))
+
+    # One function does both: chained functions would encode twice, or take a second worker with its own model.
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        model = unigram_model(path or tokenizer_file(file))
+        ids = [own for i in range(0, len(texts), TEXTS_AT_ONCE) for own in model.encode(texts[i:i + TEXTS_AT_ONCE].to_pylist())]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(model.decode, ids), pa.string())], ["ids", "decoded"])
+
+    return docs.select("doc_id", both("text").alias("pieces")).select("doc_id", "pieces.ids", "pieces.decoded")
