@@ -36,6 +36,19 @@ def successive_runs(rows: DataFrame, key: str, time: str, value: str, count: str
     return joined(joined(rows.select(key, time, value, count), time_span(time)))
 
 
+def with_previous(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
+    """``rows`` with ``columns`` of the same key's previous row as the struct ``name``, NULL for its first row.
+
+    ``order`` starts with a timestamp, and should tell all rows of a key apart.
+    """
+    spans = rows.withColumn("_span", time_span(order[0]))
+    payload = F.struct(*columns)
+    here = F.lag(payload).over(Window.partitionBy(key, "_span").orderBy(*order))
+    ends = spans.groupBy(key, "_span").agg(F.max_by(payload, F.struct(*order)).alias("_end"))
+    before = ends.select(key, "_span", F.lag("_end").over(Window.partitionBy(key).orderBy("_span")).alias("_before"))
+    return spans.withColumn("_here", here).join(before, [key, "_span"]).select(*rows.columns, F.coalesce("_here", "_before").alias(name))
+
+
 def latest_known(asked: DataFrame, known: DataFrame, key: str, asked_time: str, known_time: str, columns: Sequence[str]) -> DataFrame:
     """``asked`` with ``columns`` of the row of ``known`` that has the same key and the latest time not after its own.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import analysis, fact, geocoding, history, incremental, kpis, quality, reconcile, staging
+from starmart.plans import analysis, fact, forecast, geocoding, history, incremental, kpis, quality, reconcile, sites, staging
 from starmart.plans.warehouse import Warehouse
 from starmart.session import scratch_path
 
@@ -318,3 +318,19 @@ def calendar_year_levels(spark: SparkSession, root: str) -> DataFrame:
 
 def area_totals(spark: SparkSession, root: str) -> DataFrame:
     return analysis.area_totals(_wh(spark, root))
+
+
+def count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.count_reconciliation(_wh(spark, root))
+
+
+def level_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.level_forecast(_wh(spark, root))
+
+
+def suspect_measurements(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.suspect_measurements(_wh(spark, root))
+
+
+def tree_site_turnover(spark: SparkSession, root: str) -> DataFrame:
+    return sites.tree_site_turnover(_wh(spark, root))

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.dates import utc_date
+from starmart.functions.postcodes import valid_zip
 from starmart.functions.values import exact_sum
+from starmart.operators.reshape import carry_forward
 from starmart.plans import staging
 from starmart.plans.dimensions import WAREHOUSE_YEARS
 from starmart.plans.warehouse import Warehouse
@@ -180,3 +182,34 @@ def load_reconciliation(wh: Warehouse, years: tuple[int, int] = WAREHOUSE_YEARS)
     told = groups.join(known, "geo_place_name", "left").join(loaded, ["name", "geo_place_name", "year"], "left")
     return told.groupBy("name", outcome.alias("outcome")).agg(
         F.sum("_n").cast("long").alias("measurements"), exact_sum("_sum").alias("value_sum"))
+
+
+def count_reconciliation(wh: Warehouse, years: tuple[int, int] = WAREHOUSE_YEARS) -> DataFrame:
+    """How many surveyed trees and stations count in the warehouse, and why the others don't.
+
+    The tree counts of ``years`` are traced back to the survey year that each was carried from; a
+    tree of any other year and zip is in no count.  Records are counted per zip and year first.
+    """
+    recent = staging.recent_tree_years(wh.raw.tree_census)
+    surveyed = staging.census_counts(recent, wh.old_trees).select("zip", "year", F.col("year").alias("surveyed"))
+    traced = carry_forward(surveyed, "zip", "year", "surveyed", staging.TREE_CARRY_RULES)
+    used = traced.where(F.col("year").between(*years)).select(
+        "zip", F.col("surveyed").cast("int").alias("year"), F.lit(True).alias("_used")).distinct()
+    known = wh.location_dim.select("zip", F.lit(True).alias("_known"))
+    placed = wh.raw.stations.select("station_id").join(
+        wh.station_replies.select("station_id", valid_zip("postcode").alias("zip")), "station_id", "left")
+
+    def counted(rows: DataFrame, source: str, year: Column) -> DataFrame:
+        return rows.groupBy(F.lit(source).alias("source"), F.col("zip").cast("long").alias("zip"), year.cast("int").alias("year")).agg(
+            F.count(F.lit(1)).alias("_n"))
+
+    records = (counted(recent.withColumnRenamed("zipcode", "zip"), "tree_census", F.col("year"))
+               .unionByName(counted(wh.raw.tree_census_old.withColumnRenamed("zipcode", "zip"), "tree_census_old", F.col("cen_year")))
+               .unionByName(counted(placed, "stations", F.lit(None))))
+    tree = F.col("source") != "stations"
+    outcome = (F.when(F.col("zip").isNull() | (tree & (F.col("zip") == 0)), "no_zip")
+               .when(F.col("_known").isNull(), "unknown_zip")
+               .when(tree & F.col("_used").isNull(), "unused_year")
+               .otherwise("counted"))
+    return records.join(known, "zip", "left").join(used, ["zip", "year"], "left").groupBy(
+        "source", outcome.alias("outcome")).agg(F.sum("_n").alias("records"))

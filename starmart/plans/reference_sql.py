@@ -674,3 +674,69 @@ BY_QUERY |= {
     "postcode_at_request": POSTCODE_AT_REQUEST,
     "station_postcode_history": STATION_POSTCODE_HISTORY,
 }
+
+COUNT_RECONCILIATION = _with(_LOCATION, _TREES, _STATIONS) + """,
+used AS (
+  SELECT zip, year FROM base b WHERE year BETWEEN 2010 AND 2018 AND NOT EXISTS (SELECT 1 FROM carried c WHERE c.zip = b.zip AND c.year = b.year)
+  UNION SELECT zip, year FROM base WHERE year IN (2006, 2015)),
+records AS (
+  SELECT 'tree_census' AS source, zipcode AS zip, year(d) AS year FROM recent
+  UNION ALL SELECT 'tree_census_old', zipcode, cen_year FROM tree_census_old
+  UNION ALL SELECT 'stations', TRY_CAST(CASE WHEN regexp_matches(postcode, '^[0-9]{5}$') THEN postcode END AS BIGINT), NULL
+  FROM stations LEFT JOIN rep USING (station_id))
+SELECT source, CASE WHEN zip IS NULL OR (zip = 0 AND source <> 'stations') THEN 'no_zip'
+                    WHEN zip NOT IN (SELECT zip FROM loc) THEN 'unknown_zip'
+                    WHEN source <> 'stations' AND NOT EXISTS (SELECT 1 FROM used u WHERE u.zip = r.zip AND u.year = r.year) THEN 'unused_year'
+                    ELSE 'counted' END AS outcome, count(*) AS records
+FROM records r GROUP BY ALL"""
+
+LEVEL_FORECAST = _with(_STAGED, _LOCATION, _LEVELS) + """,
+lv AS (SELECT * FROM levels WHERE year BETWEEN 2010 AND 2018),
+targets AS (SELECT neighborhood, name, year AS t, level AS actual FROM lv UNION ALL SELECT DISTINCT neighborhood, name, 2019, NULL FROM lv),
+slopes AS (
+  SELECT neighborhood, name, t, actual, median((b.level - a.level) / (b.year - a.year)) AS slope
+  FROM targets JOIN lv a USING (neighborhood, name) JOIN lv b USING (neighborhood, name)
+  WHERE a.year < b.year AND b.year < t GROUP BY ALL HAVING count(*) >= 3),
+told AS (
+  SELECT neighborhood, name, t, actual, slope, median(level + slope * (t - year)) AS forecast, arg_max(level, year) AS latest
+  FROM slopes JOIN lv USING (neighborhood, name) WHERE year < t GROUP BY ALL)
+SELECT neighborhood, name, max(slope) FILTER (t = 2019) AS slope, max(forecast) FILTER (t = 2019) AS forecast, count(actual) AS tests,
+       avg(abs(forecast - actual)) AS mean_error, avg(abs(latest - actual)) AS naive_error
+FROM told GROUP BY ALL"""
+
+SUSPECT_MEASUREMENTS = """
+WITH v AS (SELECT DISTINCT ON (unique_id) * FROM air_quality WHERE data_value IS NOT NULL AND NOT isnan(data_value)),
+t AS (SELECT *, median(data_value) OVER place AS typical, count(*) OVER place AS measurements FROM v
+      WINDOW place AS (PARTITION BY name, measure, measure_info, geo_place_name)),
+s AS (SELECT *, median(abs(data_value - typical)) OVER (PARTITION BY name, measure, measure_info, geo_place_name) AS spread FROM t)
+SELECT unique_id, name, geo_place_name, start_date, data_value, typical, spread, measurements
+FROM s WHERE measurements >= 10 AND round(abs(data_value - typical), 6) > round(5 * spread, 6)"""
+
+TREE_SITE_TURNOVER = r"""
+WITH trees AS (
+  SELECT 'old' AS census, zipcode AS zip, address FROM tree_census_old WHERE cen_year IS DISTINCT FROM 0 AND zipcode <> 0
+  UNION ALL SELECT 'recent', zipcode, address FROM tree_census WHERE zipcode IS NOT NULL),
+s AS (SELECT DISTINCT census, zip, lower(trim(regexp_replace(address, '\s+', ' ', 'g'))) AS address FROM trees),
+framed AS (SELECT *, regexp_replace(address, '(\p{L})\p{L}+', '\1', 'g') AS frame, regexp_extract_all(address, '\p{L}+') AS words FROM s),
+matched AS (
+  SELECT DISTINCT unnest([{'census': a.census, 'zip': a.zip, 'address': a.address}, {'census': b.census, 'zip': b.zip, 'address': b.address}], recursive := true)
+  FROM framed a JOIN framed b ON a.census = 'old' AND b.census = 'recent' AND a.zip = b.zip AND a.frame = b.frame
+  WHERE COALESCE(list_sum([levenshtein(w[1], w[2]) FOR w IN list_zip(a.words, b.words)]), 0) <= 2)
+SELECT s.zip, count(*) FILTER (s.census = 'old') AS old_sites, count(*) FILTER (s.census = 'old' AND m.zip IS NULL) AS lost_sites,
+       count(*) FILTER (s.census = 'recent') AS recent_sites, count(*) FILTER (s.census = 'recent' AND m.zip IS NULL) AS new_sites
+FROM s LEFT JOIN matched m ON m.census = s.census AND m.zip = s.zip AND m.address = s.address GROUP BY ALL"""
+
+STREAM_POSTCODE_CHANGES = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, station_id, requested_at, response.address.postcode AS postcode
+           FROM geocode_responses WHERE http_status = 200 AND response IS NOT NULL),
+p AS (SELECT *, lag(postcode) OVER s AS before, row_number() OVER s AS n FROM r WINDOW s AS (PARTITION BY station_id ORDER BY requested_at, request_id))
+SELECT request_id, station_id, requested_at AS changed_at, before AS old_postcode, postcode AS new_postcode
+FROM p WHERE n > 1 AND postcode IS DISTINCT FROM before"""
+
+BY_QUERY |= {
+    "stream_postcode_changes": STREAM_POSTCODE_CHANGES,
+    "count_reconciliation": COUNT_RECONCILIATION,
+    "level_forecast": LEVEL_FORECAST,
+    "suspect_measurements": SUSPECT_MEASUREMENTS,
+    "tree_site_turnover": TREE_SITE_TURNOVER,
+}

@@ -19,6 +19,7 @@ from starmart.functions.dates import parse_mdy, parse_padded_mdy, utc_month_star
 from starmart.functions.values import exact_sum, nan_to_null
 from starmart.operators.filters import filter_not_equal
 from starmart.sources.schemas import AIR_QUALITY, GEOCODE_RESPONSES, TREE_CENSUS
+from starmart.streaming.alerts import ALERTS, PostcodeAlerts
 from starmart.streaming.sink import UpsertSink
 
 
@@ -127,3 +128,13 @@ def tree_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     rows = rows.filter(F.col("zip").isNotNull() & F.col("year").isNotNull())
     counts = rows.groupBy("zip", "year").agg(F.count("tree_id").cast("long").alias("tree_count"))
     return run_stream(counts, paths, ["zip", "year"])
+
+
+def postcode_changes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """One alert for each reply that moves a station to another postcode, or takes its postcode away."""
+    alerts = PostcodeAlerts(spark, paths.table)
+    query = (read_stream(spark, GEOCODE_RESPONSES, paths).writeStream.option("checkpointLocation", paths.checkpoint)
+             .foreachBatch(alerts).trigger(availableNow=True).start())
+    query.awaitTermination()
+    raised = alerts.table()
+    return spark.createDataFrame([], ALERTS) if raised is None else raised
