@@ -718,13 +718,14 @@ WITH trees AS (
   UNION ALL SELECT 'recent', zipcode, address FROM tree_census WHERE zipcode IS NOT NULL),
 s AS (SELECT DISTINCT census, zip, lower(trim(regexp_replace(address, '\s+', ' ', 'g'))) AS address FROM trees),
 framed AS (SELECT *, regexp_replace(address, '(\p{L})\p{L}+', '\1', 'g') AS frame, regexp_extract_all(address, '\p{L}+') AS words FROM s),
-matched AS (
-  SELECT DISTINCT unnest([{'census': a.census, 'zip': a.zip, 'address': a.address}, {'census': b.census, 'zip': b.zip, 'address': b.address}], recursive := true)
+pairs AS (
+  SELECT a.zip, a.address AS old, b.address AS recent
   FROM framed a JOIN framed b ON a.census = 'old' AND b.census = 'recent' AND a.zip = b.zip AND a.frame = b.frame
-  WHERE COALESCE(list_sum([levenshtein(w[1], w[2]) FOR w IN list_zip(a.words, b.words)]), 0) <= 2)
-SELECT s.zip, count(*) FILTER (s.census = 'old') AS old_sites, count(*) FILTER (s.census = 'old' AND m.zip IS NULL) AS lost_sites,
-       count(*) FILTER (s.census = 'recent') AS recent_sites, count(*) FILTER (s.census = 'recent' AND m.zip IS NULL) AS new_sites
-FROM s LEFT JOIN matched m ON m.census = s.census AND m.zip = s.zip AND m.address = s.address GROUP BY ALL"""
+  WHERE COALESCE(list_sum([levenshtein(w[1], w[2]) FOR w IN list_zip(a.words, b.words)]), 0) <= 2),
+matched AS (SELECT 'old' AS census, zip, old AS address, true AS found FROM pairs UNION SELECT 'recent', zip, recent, true FROM pairs)
+SELECT zip, count(*) FILTER (census = 'old') AS old_sites, count(*) FILTER (census = 'old' AND found IS NULL) AS lost_sites,
+       count(*) FILTER (census = 'recent') AS recent_sites, count(*) FILTER (census = 'recent' AND found IS NULL) AS new_sites
+FROM s LEFT JOIN matched USING (census, zip, address) GROUP BY ALL"""
 
 STREAM_POSTCODE_CHANGES = """
 WITH r AS (SELECT DISTINCT ON (request_id) request_id, station_id, requested_at, response.address.postcode AS postcode
