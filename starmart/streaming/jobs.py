@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_mdy, parse_padded_mdy, utc_month_start
@@ -40,9 +40,11 @@ def read_stream(spark: SparkSession, schema, paths: StreamPaths) -> DataFrame:
     return reader.parquet(paths.source)
 
 
-def run_stream(rows: DataFrame, paths: StreamPaths, keys: list[str]) -> DataFrame:
-    """Run an update-mode query into an upsert table until the input is drained."""
-    sink = UpsertSink(rows.sparkSession, paths.table, keys)
+def run_stream(rows: DataFrame, paths: StreamPaths, keys: list[str], part: Column | None = None) -> DataFrame:
+    """Run an update-mode query into an upsert table until the input is drained.
+
+    A batch rewrites only the parts of the table that it changes (see ``UpsertSink``)."""
+    sink = UpsertSink(rows.sparkSession, paths.table, keys, part)
     query = (rows.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
              .foreachBatch(sink).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -73,7 +75,7 @@ def measurement_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     usable = filter_not_equal(rows.filter(F.col("year").isNotNull()), "geo_type_name", "Borough")
     totals = usable.groupBy("year", "name", "geo_place_name").agg(
         F.coalesce(exact_sum("data_value"), F.lit(0.0)).alias("data_value"))
-    return run_stream(totals, paths, ["year", "name", "geo_place_name"])
+    return run_stream(totals, paths, ["year", "name", "geo_place_name"], F.col("year"))
 
 
 def publication_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -82,7 +84,7 @@ def publication_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     monthly = rows.groupBy(utc_month_start("published_at").alias("window_start"), "name").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         exact_sum(nan_to_null("data_value")).alias("value_sum"))
-    return run_stream(monthly, paths, ["window_start", "name"])
+    return run_stream(monthly, paths, ["window_start", "name"], F.year("window_start"))
 
 
 def late_dropping_totals(spark: SparkSession, paths: StreamPaths, lateness: str = "730 days") -> DataFrame:
@@ -103,7 +105,7 @@ def late_dropping_totals(spark: SparkSession, paths: StreamPaths, lateness: str
     rows = rows.dropDuplicates(["unique_id", "year_start"])
     totals = rows.groupBy("year_start", "name", "geo_place_name").agg(
         F.coalesce(exact_sum("data_value"), F.lit(0.0)).alias("data_value"))
-    out = run_stream(totals, paths, ["year_start", "name", "geo_place_name"])
+    out = run_stream(totals, paths, ["year_start", "name", "geo_place_name"], F.year("year_start"))
     return out.select(F.year("year_start").cast("int").alias("year"), "name", "geo_place_name", "data_value")
 
 
@@ -127,7 +129,7 @@ def tree_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
                         F.year(parse_padded_mdy("created_at")).cast("int").alias("year"), "tree_id")
     rows = rows.filter(F.col("zip").isNotNull() & F.col("year").isNotNull())
     counts = rows.groupBy("zip", "year").agg(F.count("tree_id").cast("long").alias("tree_count"))
-    return run_stream(counts, paths, ["zip", "year"])
+    return run_stream(counts, paths, ["zip", "year"], F.col("year"))
 
 
 def postcode_changes(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -1,42 +1,60 @@
-"""An idempotent upsert sink for ``foreachBatch``.
+"""An idempotent upsert sink for ``foreachBatch`` that rewrites only what a batch changes.
 
 Each micro-batch carries the new full values of the keys it changed (update
-output mode).  The sink writes the merged table to a fresh folder and then
-records the batch id in a commit log; a batch whose id is already committed
-is skipped.  After a stop, Structured Streaming replays the uncommitted
-batch from its checkpoint, so the table neither loses nor repeats rows.
+output mode).  The table is kept in parts, such as years.  The sink merges the
+batch into the parts that it touches, writes those to fresh folders, and then
+records the folders and the batch id in a commit log; a batch whose id is
+already committed is skipped.  After a stop, Structured Streaming replays the
+uncommitted batch from its checkpoint, so the table neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.plans.incremental import CommitLog
 
+#: Parts of a table that nothing else divides.
+HASHED_PARTS = 16
+
 
 class UpsertSink:
-    """Keeps a keyed table current from update-mode micro-batches."""
+    """Keeps a keyed table current from update-mode micro-batches.
+
+    ``part`` gives the whole number of the part that a row belongs to.  It must follow from the
+    keys and take few values; by default the keys are hashed.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], part: Column | None = None):
         self.spark = spark
         self.keys = list(keys)
+        number = F.pmod(F.xxhash64(*self.keys), F.lit(HASHED_PARTS)) if part is None else part
+        self.part = F.coalesce(number.cast("int"), F.lit(-1))
         self.log = CommitLog(spark, location)
 
+    def parts(self) -> dict[int, str]:
+        """The current folder of each part."""
+        return {int(row.kind.split(":")[1]): row.path for row in self.log.rows() if row.kind.startswith("part:")}
+
     def table(self) -> DataFrame | None:
-        path = self.log.latest("table")
-        return self.spark.read.parquet(path) if path else None
+        folders = list(self.parts().values())
+        return self.spark.read.parquet(*folders) if folders else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if any(r.seq == batch_id for r in self.log.rows()):
             return
-        current = self.table()
-        if current is None:
-            merged = batch
-        else:
-            kept = current.join(batch.select(*self.keys), self.keys, "left_anti")
-            merged = kept.unionByName(batch.select(*current.columns))
-        path = self.log.fresh_path("table", batch_id)
-        merged.write.parquet(path)
-        self.log.commit(batch_id, {"table": path})
+        # Written first, so that the stream's aggregation runs once.
+        arrived = self.log.fresh_path("batch", batch_id)
+        batch.withColumn("_part", self.part).write.parquet(arrived)
+        new = self.spark.read.parquet(arrived)
+        touched = [r._part for r in new.select("_part").distinct().collect()]
+        current = self.parts()
+        if before := [current[p] for p in touched if p in current]:
+            kept = self.spark.read.parquet(*before).join(new.select(*self.keys), self.keys, "left_anti")
+            new = new.unionByName(kept.select(*batch.columns).withColumn("_part", self.part))
+        merged = self.log.fresh_path("table", batch_id)
+        new.hint("rebalance", "_part").write.partitionBy("_part").parquet(merged)
+        self.log.commit(batch_id, {"batch": arrived} | {f"part:{p}": f"{merged}/_part={p}" for p in touched})

@@ -1,4 +1,4 @@
-"""Medians, forecasts, tree sites, fact versions and postcode alerts on rows made up for the tests."""
+"""Medians, forecasts, tree sites, fact versions, postcode alerts and the streams' table on rows made up for the tests."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from starmart.operators.medians import group_medians
 from starmart.plans import forecast, sites, versions
 from starmart.session import scratch_path
 from starmart.sources.schemas import GEOCODE_RESPONSES
 from starmart.streaming import jobs
+from starmart.streaming.sink import UpsertSink
 
 
 def rows(df):
@@ -93,3 +95,21 @@ def test_postcode_alerts_over_restarts(spark):
         got = rows(jobs.postcode_changes(spark, paths).select("request_id", "station_id", "old_postcode", "new_postcode"))
     assert got == [(4, 7, "A", "B"), (5, 7, "B", None), (8, 7, None, "B")]
     assert rows(jobs.postcode_changes(spark, paths).select("request_id")) == [(4,), (5,), (8,)]
+
+
+def test_a_batch_rewrites_only_the_years_it_changes(spark):
+    location = scratch_path(spark, "upserts")
+    sink = UpsertSink(spark, location, ["year", "name"], F.col("year"))
+
+    def batch(*data):
+        return spark.createDataFrame(data, "year int, name string, n long")
+
+    sink(batch(), 0)
+    assert sink.table() is None
+    sink(batch((2010, "a", 1), (2010, "b", 1), (2011, "a", 1)), 1)
+    before = sink.parts()
+    sink(batch((2011, "a", 5), (2012, "a", 2)), 2)
+    sink = UpsertSink(spark, location, ["year", "name"], F.col("year"))
+    sink(batch((2010, "a", 9)), 2)  # replayed, so already counted
+    assert rows(sink.table()) == [(2010, "a", 1), (2010, "b", 1), (2011, "a", 5), (2012, "a", 2)]
+    assert sink.parts()[2010] == before[2010] and sink.parts()[2011] != before[2011]
