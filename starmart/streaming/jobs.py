@@ -10,6 +10,8 @@ same checkpoint folder and table location neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import parse_mdy, parse_padded_mdy, utc_month_start
 from starmart.functions.values import exact_sum, nan_to_null
 from starmart.operators.filters import filter_not_equal
+from starmart.session import ROCKSDB
 from starmart.sources.schemas import AIR_QUALITY, GEOCODE_RESPONSES, TREE_CENSUS
 from starmart.streaming.alerts import ALERTS, PostcodeAlerts
 from starmart.streaming.sink import UpsertSink
@@ -31,6 +34,7 @@ class StreamPaths:
     checkpoint: str
     table: str
     files_per_batch: int | None = None  # cap on new files per micro-batch; None takes all
+    state_partitions: int | None = None  # parts that a new checkpoint's state has; None takes spark.sql.shuffle.partitions
 
 
 def read_stream(spark: SparkSession, schema, paths: StreamPaths) -> DataFrame:
@@ -40,13 +44,39 @@ def read_stream(spark: SparkSession, schema, paths: StreamPaths) -> DataFrame:
     return reader.parquet(paths.source)
 
 
+@contextmanager
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Settings for the state of a stream that is started inside; the session has its own again afterwards.
+
+    Every micro-batch commits every part of the state, also those without new rows.  RocksDB keeps
+    the state on disk, so that it can outgrow the executors' memory, and all parts on an executor
+    share one bounded cache.  A checkpoint that exists already keeps its number of parts and its store."""
+    store = "spark.sql.streaming.stateStore"
+    wanted = {f"{store}.providerClass": ROCKSDB, f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+              f"{store}.rocksdb.boundedMemoryUsage": "true"}
+    if partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_stream(rows: DataFrame, paths: StreamPaths, keys: list[str], part: Column | None = None) -> DataFrame:
     """Run an update-mode query into an upsert table until the input is drained.
 
     A batch rewrites only the parts of the table that it changes (see ``UpsertSink``)."""
     sink = UpsertSink(rows.sparkSession, paths.table, keys, part)
-    query = (rows.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
-             .foreachBatch(sink).trigger(availableNow=True).start())
+    with _state_settings(rows.sparkSession, paths.state_partitions):
+        query = (rows.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
+                 .foreachBatch(sink).trigger(availableNow=True).start())
     query.awaitTermination()
     table = sink.table()
     if table is None:
