@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import re
 from array import array
@@ -18,7 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Pieces remembered in one Python worker, about 200 bytes each; then it starts afresh.
 REMEMBERED = 500_000
@@ -29,6 +30,19 @@ TEXTS_AT_ONCE = 256
 #: How byte-level tokenizers split a text into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Settings of the tokenizers that ``WordEncoder`` is for.
+LOWER_CASE = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+WORD_SPLIT = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+WORD_END = "</w>"
+
+#: Texts of ASCII characters, Western European letters and common signs, and the words of ``WORD_SPLIT`` in them.
+_PLAIN = re.compile(r"[\t\n\r -~À-ÖØ-öø-ÿ“”‘’–—…•€£§«»]*")
+_PLAIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+
 _SPACE_RUN = re.compile(r"\s \s?| \s|^ | $")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -69,6 +83,54 @@ class PieceEncoder:
             begin = end
 
 
+class WordEncoder(PieceEncoder):
+    """A faster ``PieceEncoder`` for tokenizers whose words don't depend on what stands around them.
+
+    These lower-case a text, split it where letters, digits, signs and white space meet, and mark
+    the last id of each word.  There are fewer different words than pieces between spaces, so less
+    is encoded.  Texts with characters other than ``_PLAIN`` has are cut into pieces.
+    """
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self._words: dict[str, bytes] = {}
+        self._model = Tokenizer(self._tokenizer.model)
+        self._model.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
+
+    @staticmethod
+    def fits(path: str) -> bool:
+        """Whether the tokenizer at ``path`` has the settings that this class is for."""
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        return (settings.get("normalizer"), settings.get("pre_tokenizer"), settings["model"].get("end_of_word_suffix")) == (
+            LOWER_CASE, WORD_SPLIT, WORD_END)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        texts = [t or "" for t in texts]
+        split = [_PLAIN_WORD.findall(t.lower()) if _PLAIN.fullmatch(t) else None for t in texts]
+        if len(self._words) + len(self._known) > REMEMBERED:
+            self._words.clear()
+            self._known.clear()
+        new = list(set().union(*filter(None, split)).difference(self._words))
+        for i in range(0, len(new), AT_ONCE):
+            self._learn_words(new[i:i + AT_ONCE])
+        others = iter(super().encode([t for t, words in zip(texts, split) if words is None]))
+        known = self._words.__getitem__
+        return [next(others) if words is None else b"".join(map(known, words)) for words in split]
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words in one call, and tell by the last ids of words whose each id is."""
+        ids = np.array(self._model.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends, data, begin = 4 * (np.flatnonzero(self._ends_word[ids]) + 1), ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist(), strict=True):
+            self._words[word] = data[begin:end]
+            begin = end
+
+
 class RankEncoder:
     """Encodes texts with the byte-level ranks in the .tiktoken file at ``path``.
 
@@ -93,7 +155,9 @@ def encoder(path: str) -> PieceEncoder | RankEncoder:
     Spark runs a worker for each core, so the library's own threads are switched off.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return RankEncoder(path) if path.endswith(".tiktoken") else PieceEncoder(path)
+    if path.endswith(".tiktoken"):
+        return RankEncoder(path)
+    return WordEncoder(path) if WordEncoder.fits(path) else PieceEncoder(path)
 
 
 def tokenizer_file(name: str) -> str:

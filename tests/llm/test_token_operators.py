@@ -31,6 +31,18 @@ def test_ids_equal_those_of_whole_texts(file, same_as):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_new_texts_of_known_words_are_not_encoded_again(monkeypatch):
+    path = encoding.tokenizer_file("word_bpe_49k.json")
+    own, library, rng = encoding.encoder(path), Tokenizer.from_file(path), random.Random(4)
+    parts = list("aZé ßÄ÷×_'’“…12,.;\n\t\r-") + ["'s", "'LL", "don't", "Éa", "</w>", "<|", " 'Re", "  ", "Straße", "$$$"]
+    some = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 30))) for _ in range(3000)]
+    ids = own.encode(some)
+    for text, found in zip(some, ids, strict=True):
+        assert np.frombuffer(found, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(own, "_model", None)
+    assert own.encode([f"{a} {b}" for a, b in zip(some, some[1:])]) == [a + b for a, b in zip(ids, ids[1:])]
+
+
 def examples(spark, lengths):
     rows = [(i, np.arange(n, dtype="<u4").tobytes(), min(i, n), 5) for i, n in enumerate(lengths)]
     return spark.createDataFrame(rows + [(-1, None, 0, 5)], "doc_id long, ids binary, prompt_tokens int, offset int")
