@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,7 +71,9 @@ class CommitLog:
 
     def commit(self, seq: int, entries: dict[str, str]) -> None:
         rows = [(seq, kind, path) for kind, path in entries.items()]
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        # From an Arrow table, so that no Python worker has to start for these few rows.
+        table = pa.table(dict(zip(_LOG_SCHEMA.names, zip(*rows))))
+        self.spark.createDataFrame(table, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self.rows()
         self._rows.extend(rows)
 

@@ -50,10 +50,11 @@ def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[Non
 
     Every micro-batch commits every part of the state, also those without new rows.  RocksDB keeps
     the state on disk, so that it can outgrow the executors' memory, and all parts on an executor
-    share one bounded cache.  A checkpoint that exists already keeps its number of parts and its store."""
+    share one bounded cache.  The rows of the state are not counted, which would look up every new
+    key once more.  A checkpoint that exists already keeps its number of parts and its store."""
     store = "spark.sql.streaming.stateStore"
     wanted = {f"{store}.providerClass": ROCKSDB, f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
-              f"{store}.rocksdb.boundedMemoryUsage": "true"}
+              f"{store}.rocksdb.boundedMemoryUsage": "true", f"{store}.rocksdb.trackTotalNumberOfRows": "false"}
     if partitions is not None:
         wanted["spark.sql.shuffle.partitions"] = str(partitions)
     before = {key: spark.conf.get(key, None) for key in wanted}

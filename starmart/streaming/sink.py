@@ -48,12 +48,13 @@ class UpsertSink:
             return
         # Written first, so that the stream's aggregation runs once.
         arrived = self.log.fresh_path("batch", batch_id)
-        batch.withColumn("_part", self.part).write.parquet(arrived)
-        new = self.spark.read.parquet(arrived)
+        numbered = batch.withColumn("_part", self.part)
+        numbered.write.parquet(arrived)
+        new = self.spark.read.schema(numbered.schema).parquet(arrived)
         touched = [r._part for r in new.select("_part").distinct().collect()]
         current = self.parts()
         if before := [current[p] for p in touched if p in current]:
-            kept = self.spark.read.parquet(*before).join(new.select(*self.keys), self.keys, "left_anti")
+            kept = self.spark.read.schema(batch.schema).parquet(*before).join(new.select(*self.keys), self.keys, "left_anti")
             new = new.unionByName(kept.select(*batch.columns).withColumn("_part", self.part))
         merged = self.log.fresh_path("table", batch_id)
         new.hint("rebalance", "_part").write.partitionBy("_part").parquet(merged)
