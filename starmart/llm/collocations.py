@@ -119,9 +119,12 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     part = lambda column: F.pmod(F.hash(column), F.lit(SPLITS))
     split = (F.when(_words("gram", 2).isin(pairs), SPLITS + part("gram")).when(F.col("word").isin(words), part(_words("gram", 2)))
              .otherwise(-1).cast("int"))
-    graph = edges(docs, longest).withColumn("split", split).repartition("lang", "word", "split")
+    # The first word only deals out the grams, so its hash will do: it keeps the rows short that are shuffled and summed.
+    graph = (edges(docs, longest).select("lang", F.hash("word").alias("word"), "gram", "words", "n", split.alias("split"))
+             .repartition("lang", "word", "split"))
     # What flows along an edge, or ends at a node, also flows through the nodes of its first words.
-    through = F.array(*[F.when(F.col("words") >= k, F.struct(_words("gram", k).alias("phrase"), F.lit(k).alias("words")))
+    begin = lambda k: _words("gram", k) if k < longest else F.col("gram")
+    through = F.array(*[F.when(F.col("words") >= k, F.struct(begin(k).alias("phrase"), F.lit(k).alias("words")))
                         for k in range(1, longest + 1)])
     flow = (graph.select("lang", "word", "split", "n", F.explode(through).alias("p"))
             .where("p IS NOT NULL").groupBy("lang", "word", "split", "p.phrase", "p.words").agg(F.sum("n").alias("f")))

@@ -136,6 +136,14 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch, longest, at_once,
     assert sorted(tuple(r) for r in found.collect()) == collocations_by_hand([r[:2] for r in rows], longest, 5, 50, 15)
 
 
+def test_first_words_with_the_same_hash_are_counted_apart(spark):
+    first, second = "w254943", "w267111"
+    assert len(spark.range(1).select(F.array_distinct(F.array(F.hash(F.lit(first)), F.hash(F.lit(second))))).first()[0]) == 1
+    docs = spark.createDataFrame([("en", f"{first} end. " * 12 + f"{second} end. " * 15)], "lang string, text string")
+    counts = {r.phrase: r.f for r in collocations.phrase_counts(docs).collect()}
+    assert counts == {first: 12, second: 15, "end": 27, f"{first} end": 12, f"{second} end": 15}
+
+
 def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     counts = [("en", "a b", 2, 3 * 10 ** 12 + 1), ("en", "a", 1, 4 * 10 ** 12 + 3), ("en", "b", 1, 5 * 10 ** 12 + 7)]
     monkeypatch.setattr(collocations, "phrase_counts", lambda *_: spark.createDataFrame(counts, "lang string, phrase string, words int, f long"))
