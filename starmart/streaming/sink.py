@@ -1,11 +1,12 @@
 """An idempotent upsert sink for ``foreachBatch`` that rewrites only what a batch changes.
 
 Each micro-batch carries the new full values of the keys it changed (update
-output mode).  The table is kept in parts, such as years.  The sink merges the
-batch into the parts that it touches, writes those to fresh folders, and then
-records the folders and the batch id in a commit log; a batch whose id is
-already committed is skipped.  After a stop, Structured Streaming replays the
-uncommitted batch from its checkpoint, so the table neither loses nor repeats rows.
+output mode).  The table is kept in parts, such as years.  The sink writes the
+batch to fresh folders, one for each part, merges it with the parts that the
+table has already, and then records the folders and the batch id in a commit
+log; a batch whose id is already committed is skipped.  After a stop, Structured
+Streaming replays the uncommitted batch from its checkpoint, so the table neither
+loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from starmart.plans.incremental import CommitLog
 
 #: Parts of a table that nothing else divides.
 HASHED_PARTS = 16
+#: Tasks that share the rows that a batch brings for one part.
+TASKS_PER_PART = 4
 
 
 class UpsertSink:
@@ -48,14 +51,17 @@ class UpsertSink:
             return
         # Written first, so that the stream's aggregation runs once.
         arrived = self.log.fresh_path("batch", batch_id)
-        numbered = batch.withColumn("_part", self.part)
-        numbered.write.parquet(arrived)
-        new = self.spark.read.schema(numbered.schema).parquet(arrived)
-        touched = [r._part for r in new.select("_part").distinct().collect()]
+        # Gathered by part, so that not every part of the state writes a small file for every part of the table.
+        share = F.pmod(F.xxhash64(*self.keys), F.lit(TASKS_PER_PART))
+        batch.withColumn("_part", self.part).repartition("_part", share).write.partitionBy("_part").parquet(arrived)
+        files = self.spark.read.schema(batch.schema).parquet(arrived).inputFiles()
+        folders = {int(p): f"{arrived}/_part={p}" for p in {f.split("/_part=")[-1].split("/")[0] for f in files}}
         current = self.parts()
-        if before := [current[p] for p in touched if p in current]:
-            kept = self.spark.read.schema(batch.schema).parquet(*before).join(new.select(*self.keys), self.keys, "left_anti")
-            new = new.unionByName(kept.select(*batch.columns).withColumn("_part", self.part))
-        merged = self.log.fresh_path("table", batch_id)
-        new.hint("rebalance", "_part").write.partitionBy("_part").parquet(merged)
-        self.log.commit(batch_id, {"batch": arrived} | {f"part:{p}": f"{merged}/_part={p}" for p in touched})
+        # A part that is new to the table is complete as it arrived; only the others are merged.
+        if old := [p for p in folders if p in current]:
+            new, before = (self.spark.read.schema(batch.schema).parquet(*[at[p] for p in old]) for at in (folders, current))
+            merged = self.log.fresh_path("table", batch_id)
+            rows = new.unionByName(before.join(new.select(*self.keys), self.keys, "left_anti")).withColumn("_part", self.part)
+            rows.hint("rebalance", "_part").write.partitionBy("_part").parquet(merged)
+            folders |= {p: f"{merged}/_part={p}" for p in old}
+        self.log.commit(batch_id, {"batch": arrived} | {f"part:{p}": path for p, path in folders.items()})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import statistics
 from types import SimpleNamespace
@@ -113,3 +114,15 @@ def test_a_batch_rewrites_only_the_years_it_changes(spark):
     sink(batch((2010, "a", 9)), 2)  # replayed, so already counted
     assert rows(sink.table()) == [(2010, "a", 1), (2010, "b", 1), (2011, "a", 5), (2012, "a", 2)]
     assert sink.parts()[2010] == before[2010] and sink.parts()[2011] != before[2011]
+
+
+def test_a_batch_of_new_years_is_written_once(spark):
+    location = scratch_path(spark, "upserts")
+    sink = UpsertSink(spark, location, ["year", "name"], F.col("year"))
+    stored = lambda: sorted(os.listdir(location.removeprefix("file:")))
+    sink(spark.createDataFrame([(2010, "a", 1), (None, "a", 2)], "year int, name string, n long"), 0)
+    sink(spark.createDataFrame([(2011, "a", 3)], "year int, name string, n long"), 1)
+    assert stored() == ["_commits", "batch"]
+    sink(spark.createDataFrame([(2011, "b", 4), (None, "a", 5), (2012, "a", 6)], "year int, name string, n long"), 2)
+    assert stored() == ["_commits", "batch", "table"]
+    assert sorted(r.n for r in sink.table().where("year is not null").collect()) == [1, 3, 4, 6]
