merge_measurement_batch: read each batch of measurements once

Symptom: Merging a batch into the stored totals read and deduplicated its measurements up to three times.
Evidence: The event log shows one scan for the batch's years, one for the comparison with merged ids, and a third when the totals are written: storing the new ids first made Spark drop the kept rows, since they derive from that folder.
Fix: Keep the batch's distinct rows on disk for both uses, and write the totals before the ids.
Effect: at 1 GB of input CPU 1470 -> 1237 s, shuffle 3.41 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 4.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 419 -> 336 MB; at 6 GB of input CPU 4315 -> 2895 s, shuffle 20.34 -> 10.83 GB, spill 0.00 -> 0.00 GB, read 37.98 -> 24.21 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 201 MB; with hot keys, at 1 GB of input CPU 1600 -> 1370 s, shuffle 3.41 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 4.06 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 419 -> 336 MB.

@@ -18,6 +18,7 @@ import datetime as dt
 import uuid
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,14 +128,17 @@ class MeasurementTotals:
         rows = rows.filter(F.col("year").isNotNull()).select(
             "unique_id", "year", "name", "geo_type_name", "geo_place_name", "data_value")
         seen = self.merged_ids()
-        if seen is not None:
-            # Copies share their year, so only the batch's years can hold them:
-            # partition pruning reads just those years of the recorded ids.
-            years = [r.year for r in rows.select("year").distinct().collect()]
-            seen = seen.filter(F.col("year").isin(years)).select("unique_id", "year")
-            rows = rows.join(seen, ["unique_id", "year"], "left_anti")
-        new_rows = rows.persist()
+        # With ids to compare, the batch's rows are needed for their years and then for the comparison.
+        # Those go to disk, which leaves the memory to the comparison.
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK if seen is None else StorageLevel.DISK_ONLY)
+        new_rows = rows
         try:
+            if seen is not None:
+                # Copies share their year, so only the batch's years can hold them:
+                # partition pruning reads just those years of the recorded ids.
+                years = [r.year for r in rows.select("year").distinct().collect()]
+                seen = seen.filter(F.col("year").isin(years)).select("unique_id", "year")
+                new_rows = rows.join(seen, ["unique_id", "year"], "left_anti").persist()
             if new_rows.isEmpty():
                 return self.totals()
             delta = staging.yearly_totals(new_rows)
@@ -146,12 +150,15 @@ class MeasurementTotals:
             seq = self.log.next_seq()
             batch_tag = f"{seq}-{uuid.uuid4().hex[:12]}"
             totals_path = self.log.fresh_path("totals", seq)
+            merged.write.parquet(totals_path)
+            # The ids go last: Spark drops kept rows that were derived from a folder once something is written
+            # there, so anything that used new_rows afterwards would read and compare the batch again.
             (new_rows.select("unique_id", "year", F.lit(batch_tag).alias("batch"))
              .write.mode("append").partitionBy("year", "batch").parquet(f"{self.log.location}/ids"))
-            merged.write.parquet(totals_path)
             self.log.commit(seq, {"ids": batch_tag, "totals": totals_path})
         finally:
             new_rows.unpersist()
+            rows.unpersist()
         return self.totals()
 
 

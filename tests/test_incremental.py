@@ -48,6 +48,30 @@ def test_merging_a_batch_twice_changes_nothing(spark):
     assert first == again == copies
 
 
+def test_a_merge_reads_its_batch_once_whatever_its_rows(spark):
+    columns = "unique_id long, name string, geo_type_name string, geo_place_name string, start_date string, data_value double"
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    def batch(*rows):  # made-up measurements
+        return spark.createDataFrame([(i, "NO2", "UHF42", place, day, value) for i, place, day, value in rows],
+                                     columns).mapInPandas(counted, columns)
+
+    store = MeasurementTotals(spark, fresh("totals"))
+    store.merge(batch((1, "Elm", "06/01/2017", 2.0), (None, "Elm", "06/01/2017", 1.0)))
+    assert read.value == 2
+    # A copy from before, rows without an id, place, date or value, and a row that comes twice.
+    totals = store.merge(batch((1, "Elm", "06/01/2017", 2.0), (None, "Elm", "06/01/2017", 1.0), (3, None, "06/01/2017", 5.0),
+                               (4, "Elm", None, 7.0), (5, "Oak", "06/01/2018", None), *[(6, "Elm", "06/01/2018", 3.0)] * 2))
+    assert read.value == 2 + 7
+    assert {(r.year, r.geo_place_name): r.data_value for r in totals.collect()} == {
+        (2017, "Elm"): 4.0, (2017, None): 5.0, (2018, "Oak"): 0.0, (2018, "Elm"): 3.0}
+
+
 def test_station_lookup_is_order_free(spark):
     root = data_dir(SMALL)
     replies = read_raw(spark, root, "geocode_responses")
