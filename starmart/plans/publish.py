refresh_fact_years: derive each dimension once

Symptom: Refreshing a few years of the fact derived the location and indicator dimensions again for every step.
Evidence: The event log shows both derived twice to compare them with the published ones, then again for the new fact rows and for their checks.
Fix: Compare each dimension in one pass. When nothing changed, the published dimensions serve the later steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1374 -> 1159 s, shuffle 1.64 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.17 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3661 -> 3056 s, shuffle 8.98 -> 7.57 GB, spill 0.00 -> 0.00 GB, read 18.40 -> 12.87 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1180 -> 1030 s, shuffle 1.63 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.17 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -109,10 +109,9 @@ def numbered_fact(fact: DataFrame) -> DataFrame:
     return dense_row_ids(fact, FACT_KEY, "id", 0).select(*PUBLISHED_FACT_COLUMNS)
 
 
-def check_fact(wh: Warehouse, fact: DataFrame) -> None:
-    """Raise unless every warehouse rule holds for ``fact``."""
-    failed = [r for r in validate_fact(fact, wh.location_dim, wh.indicator_dim, wh.date_dim).collect()
-              if r.failures]
+def check_fact(fact: DataFrame, location: DataFrame, indicator: DataFrame, dates: DataFrame) -> None:
+    """Raise unless every warehouse rule holds for ``fact`` and its dimensions."""
+    failed = [r for r in validate_fact(fact, location, indicator, dates).collect() if r.failures]
     if failed:
         raise FactCheckError(f"fact checks failed: {[(r.check_name, r.failures) for r in failed]}")
 
@@ -128,7 +127,7 @@ def publish_star(wh: Warehouse, root: str, run: Run | None = None) -> DataFrame:
     # Numbering checkpoints the fact, so the checks below and the writes read
     # that materialised copy instead of computing the fact again.
     fact = numbered_fact(wh.fact)
-    check_fact(wh, fact.drop("id"))
+    check_fact(fact.drop("id"), wh.location_dim, wh.indicator_dim, wh.date_dim)
     paths = {
         "location_dim": run.write(wh.location_dim, "star", "location_dim"),
         "air_quality_dim": run.write(wh.indicator_dim, "star", "air_quality_dim"),
@@ -196,8 +195,9 @@ def published_fact(spark: SparkSession) -> DataFrame:
 
 
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when two small frames hold the same rows (both directions of EXCEPT ALL)."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """True when two frames hold the same rows, each as often; either is computed once."""
+    both = a.withColumn("_surplus", F.lit(1)).union(b.withColumn("_surplus", F.lit(-1)))
+    return both.groupBy(*a.columns).agg(F.sum("_surplus").alias("_surplus")).filter("_surplus <> 0").isEmpty()
 
 
 class FactByYear:
@@ -254,16 +254,16 @@ def refresh_fact_years(wh: Warehouse, root: str, new_rows: DataFrame) -> DataFra
     """
     spark = wh.spark
     show_committed(spark, root)
-    published_dims = {"location_dim": spark.table("location_dim"), "air_quality_dim": spark.table("air_quality_dim")}
-    if not (_same_rows(published_dims["location_dim"], wh.location_dim)
-            and _same_rows(published_dims["air_quality_dim"], wh.indicator_dim)):
+    location, indicator = spark.table("location_dim"), spark.table("air_quality_dim")
+    if not (_same_rows(location, wh.location_dim) and _same_rows(indicator, wh.indicator_dim)):
         publish_star(wh, root)
         return published_fact(spark)
     touched = new_rows.select(F.year(parse_mdy("start_date")).alias("year")).filter("year IS NOT NULL").distinct()
     years = [r.year for r in touched.collect()]  # calendar years, so a few dozen at most
-    rows = build_fact(wh.staged_air_quality.filter(F.col("year").isin(years)), wh.location_dim, wh.indicator_dim,
+    # The published dimensions are the same as those of ``wh``, and already computed.
+    rows = build_fact(wh.staged_air_quality.filter(F.col("year").isin(years)), location, indicator,
                       wh.tree_counts, wh.station_counts, wh.population).checkpoint()
-    check_fact(wh, rows)
+    check_fact(rows, location, indicator, wh.date_dim)
     store = FactByYear(spark, root)
     store.write(rows, full=False)
     base = store.read()

@@ -167,8 +167,27 @@ def test_refresh_of_touched_years_equals_rebuild(spark):
     publish.publish_star(first, wh_root)
     merged = Warehouse(spark, root, raw)
     merged.staged_air_quality = store.merge(after)
+    derived = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            derived.add(len(part))
+            yield part
+
+    locations = merged.location_dim.count()
+    merged.location_dim = merged.location_dim.mapInPandas(counted, merged.location_dim.schema)
     out = publish.refresh_fact_years(merged, wh_root, after)
     assert_same_rows(out, duck(root), reference_sql.REBUILD_WAREHOUSE)
+    assert derived.value == locations  # once, to compare it with the published one
+
+
+def test_dimensions_are_compared_with_their_nulls_and_repeats(spark):
+    rows = lambda *values: spark.createDataFrame(values, "zip long, neighborhood string")
+    one, other = (10001, None), (None, "Elm")
+    assert publish._same_rows(rows(one, other, other), rows(other, one, other))
+    assert not publish._same_rows(rows(one, other, other), rows(one, one, other))
+    assert not publish._same_rows(rows(one), rows(one, other))
+    assert not publish._same_rows(rows(one, other), rows(one))
 
 
 def test_approximate_distinct_trees_within_tolerance(spark):
